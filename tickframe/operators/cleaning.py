@@ -132,19 +132,18 @@ def _coded_lenient(raw: DataFrame) -> DataFrame:
 def fill_with_means(df: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
     """Replace NULLs by the mean of the column's non-NULL values, over the table or per ``by`` group.
 
-    The means are one aggregate; for the whole table it is a single row that
-    is broadcast, per group it is one row per group joined back on the key.
+    For the whole table the means are scalar subqueries, which the optimizer
+    merges into one aggregate evaluated once; per group they are one row per
+    group joined back on the key.
     """
-    means = [F.avg(c).alias(f"_mean_{c}") for c in columns]
     if by:
-        stats = df.groupBy(*by).agg(*means)
+        stats = df.groupBy(*by).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
         joined = df.join(stats, on=by, how="left")
+        fill = {c: F.col(f"_mean_{c}") for c in columns}
     else:
-        joined = df.crossJoin(F.broadcast(df.agg(*means)))
-    filled = [
-        F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) if c in columns else F.col(c)
-        for c in df.columns
-    ]
+        joined = df
+        fill = {c: df.agg(F.avg(c)).scalar() for c in columns}
+    filled = [F.coalesce(F.col(c), fill[c]).alias(c) if c in columns else F.col(c) for c in df.columns]
     return joined.select(*filled)
 
 
