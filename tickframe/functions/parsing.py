@@ -22,28 +22,33 @@ def _col(c: str | Column) -> Column:
 
 
 def _matched(c: Column, pattern: str, group: int = 1) -> Column:
-    """The regex group when the whole field matches, else NULL."""
+    """The regex group when the whole field matches, else NULL.
+
+    One regex evaluation: ``regexp_extract`` gives the empty string when the
+    field does not match, and every pattern here has a non-empty group.
+    """
     text = F.regexp_extract(c, pattern, group)
-    return F.when(c.rlike(pattern), text)
+    return F.when(text != "", text)
 
 
 def _real_time(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
     """A TIMESTAMP_NTZ when the parts name a real wall-clock time, else NULL.
 
-    ``try_make_timestamp_ntz`` rolls second 60 into the next minute, so seconds
-    are checked separately.
+    ``try_make_timestamp_ntz`` rolls second 60 into the next minute, so a
+    second of 60 or more is turned into NULL first. The parts stay outside
+    conditional branches so that code generation evaluates a shared
+    extraction once per row instead of once per part.
     """
-    return F.when(
-        s < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
-    )
+    return F.try_make_timestamp_ntz(y, mo, d, h, mi, F.when(s < 60, s))
 
 
 def strict_timestamp(c: str | Column) -> Column:
     """Parse exactly ``yyyy-MM-dd HH:mm:ss`` naming a real time; NULL otherwise."""
-    text = _matched(_col(c), STRICT_TIMESTAMP_PATTERN)
+    # The empty string when the field does not match, so every part is NULL.
+    text = F.regexp_extract(_col(c), STRICT_TIMESTAMP_PATTERN, 1)
 
     def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+        return F.substring(text, start, length).try_cast("int")
 
     return _real_time(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
 
@@ -67,22 +72,18 @@ def lenient_number(c: str | Column) -> Column:
 def lenient_timestamp(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or the ISO ``T`` form, with an optional fraction."""
     c = _col(c)
-    ok = c.rlike(LENIENT_TIMESTAMP_PATTERN)
 
     def part(group: int) -> Column:
+        # The empty string when the field does not match, which casts to NULL.
         return F.regexp_extract(c, LENIENT_TIMESTAMP_PATTERN, group)
 
-    seconds = part(6).cast("decimal(8,6)")
-    return F.when(
-        ok,
-        _real_time(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            seconds,
-        ),
+    return _real_time(
+        part(1).try_cast("int"),
+        part(2).try_cast("int"),
+        part(3).try_cast("int"),
+        part(4).try_cast("int"),
+        part(5).try_cast("int"),
+        part(6).try_cast("decimal(8,6)"),
     )
 
 

@@ -38,26 +38,23 @@ def parse_strict(raw: DataFrame) -> DataFrame:
     their own names with a ``_typed`` suffix so the raw text stays available
     for quarantine.
     """
-    ts = strict_timestamp("timestamp")
-    bid = strict_decimal("bid_price")
-    ask = strict_decimal("ask_price")
-    bid_v = strict_int32("bid_volume")
-    ask_v = strict_int32("ask_volume")
+    parsed = raw.select(
+        "*",
+        strict_timestamp("timestamp").alias("timestamp_typed"),
+        strict_decimal("bid_price").alias("bid_price_typed"),
+        strict_decimal("ask_price").alias("ask_price_typed"),
+        strict_int32("bid_volume").alias("bid_volume_typed"),
+        strict_int32("ask_volume").alias("ask_volume_typed"),
+    )
+    # The reason reads the parsed columns, so each field is parsed once.
     reason = (
-        F.when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(bid.isNull(), F.lit("bad_bid_price"))
-        .when(ask.isNull(), F.lit("bad_ask_price"))
-        .when(bid_v.isNull(), F.lit("bad_bid_volume"))
-        .when(ask_v.isNull(), F.lit("bad_ask_volume"))
+        F.when(F.col("timestamp_typed").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("bid_price_typed").isNull(), F.lit("bad_bid_price"))
+        .when(F.col("ask_price_typed").isNull(), F.lit("bad_ask_price"))
+        .when(F.col("bid_volume_typed").isNull(), F.lit("bad_bid_volume"))
+        .when(F.col("ask_volume_typed").isNull(), F.lit("bad_ask_volume"))
     )
-    return raw.select(
-        "*",
-        ts.alias("timestamp_typed"),
-        bid.alias("bid_price_typed"),
-        ask.alias("ask_price_typed"),
-        bid_v.alias("bid_volume_typed"),
-        ask_v.alias("ask_volume_typed"),
-    ).withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
 
 
 def _typed_projection(parsed: DataFrame) -> DataFrame:
@@ -74,21 +71,36 @@ def _typed_projection(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _parsed_once(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the parsed rows, unchanged, behind a generator.
+
+    A filter on a parsed column would otherwise be pushed below the
+    projection that parses, with the parse expressions copied into it, so
+    every field would be parsed twice. A filter on a generator's output
+    stays above it; ``inline`` of a one-element array is a cheap,
+    code-generated pass-through.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*columns))))
+
+
 def typed_ticks(raw: DataFrame) -> DataFrame:
     """The valid ticks, one row per seq, strictly typed.
 
-    Rows are parsed and filtered before the deduplication so that the
-    shuffle on ``seq`` carries only valid, already typed rows. Copies of a
-    seq are identical, so filtering first gives the same result.
+    The copies are dropped first, so each seq is parsed once and the
+    parsing runs on the evenly hashed shuffle partitions rather than on the
+    scan's splits, whose sizes follow the files.
     """
-    parsed = parse_strict(raw).where(F.col("reason").isNull())
-    return distinct_ticks(_typed_projection(parsed)).select(*TYPED_COLUMNS)
+    parsed = parse_strict(distinct_ticks(raw.drop("source_file")))
+    keep = [c for c in parsed.columns if c not in NUMERIC_FIELDS + ["timestamp"]]
+    valid = _parsed_once(parsed, keep).where(F.col("reason").isNull())
+    return _typed_projection(valid).select(*TYPED_COLUMNS)
 
 
 def tick_rejects(raw: DataFrame) -> DataFrame:
     """The raw rows that fail strict typing, one per seq, with their reason."""
-    parsed = parse_strict(raw).where(F.col("reason").isNotNull())
-    return distinct_ticks(parsed.drop(*[c for c in parsed.columns if c.endswith("_typed")]))
+    parsed = parse_strict(distinct_ticks(raw))
+    keep = [c for c in parsed.columns if not c.endswith("_typed")]
+    return _parsed_once(parsed, keep).where(F.col("reason").isNotNull())
 
 
 def tick_validation(raw: DataFrame) -> DataFrame:

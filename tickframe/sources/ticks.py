@@ -25,13 +25,15 @@ def read_raw_ticks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
-def distinct_ticks(raw: DataFrame) -> DataFrame:
-    """One row per ``seq``. Copies of a seq are identical, so any one may stand for them.
+def distinct_ticks(rows: DataFrame) -> DataFrame:
+    """One row per ``seq``. Copies of a seq are identical rows, so a plain ``distinct`` keeps one.
 
-    The deduplication is a hash aggregate on ``seq`` with a map-side partial
-    step, so even a seq copied very many times leaves each map task once.
+    ``distinct`` is a hash aggregate keyed on the whole row with a map-side
+    partial step, so a seq copied very many times leaves each map task once.
+    (``dropDuplicates(["seq"])`` would keep the other columns with ``first``,
+    whose string buffers force a slower sort-based aggregate.)
     """
-    return raw.dropDuplicates(["seq"])
+    return rows.distinct()
 
 
 def read_tick_csv(spark: SparkSession, path: str) -> DataFrame:

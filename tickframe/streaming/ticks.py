@@ -146,8 +146,13 @@ def type_ticks(stream: DataFrame, typed_path: str, quarantine_path: str, checkpo
 # --- running aggregates -----------------------------------------------------
 
 def _valid_stream(stream: DataFrame) -> DataFrame:
-    """Valid, typed ticks of the stream, each seq once across batches and restarts."""
-    return cleaning.typed_ticks(stream)
+    """Valid, typed ticks of the stream, each seq once across batches and restarts.
+
+    The streaming ``dropDuplicates`` on ``seq`` is a state-store operator,
+    so an aggregation can follow it in the same query.
+    """
+    parsed = cleaning.parse_strict(stream.dropDuplicates(["seq"]))
+    return cleaning._typed_projection(parsed.where(F.col("reason").isNull()))
 
 
 def run_update_aggregate(aggregated: DataFrame, out_path: str, checkpoint: str,
