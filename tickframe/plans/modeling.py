@@ -197,3 +197,52 @@ def run_model_job(raw: DataFrame, out_root: str, last_n: int | None = 100, seed:
 def model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the model job on the tick log into a fresh folder under the checkpoint root."""
     return run_model_job(raw_ticks(spark, data_dir), scratch_dir(spark, "model-job"))
+
+
+# Reference SQL (DuckDB dialect) of the run evaluations over scored rows.
+PREDICTION_ACCURACY_SQL = """
+SELECT run_id, any_value(model) AS model, count(*) AS test_rows,
+       sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM flow_predictions GROUP BY run_id"""
+
+_CONFUSION_CTE = """
+classes AS (
+  SELECT DISTINCT run_id, c FROM (
+    SELECT run_id, label AS c FROM flow_predictions UNION ALL SELECT run_id, prediction FROM flow_predictions)
+  WHERE c IS NOT NULL),
+cm AS (
+  SELECT a.run_id, a.c AS label, b.c AS prediction,
+         (SELECT count(*) FROM flow_predictions p
+          WHERE p.run_id = a.run_id AND p.label = a.c AND p.prediction = b.c) AS count
+  FROM classes a JOIN classes b ON a.run_id = b.run_id)"""
+
+CONFUSION_MATRIX_SQL = "WITH " + _CONFUSION_CTE + " SELECT run_id, label, prediction, count FROM cm"
+
+CLASSIFICATION_REPORT_SQL = "WITH " + _CONFUSION_CTE + """,
+per_class AS (
+  SELECT run_id, c,
+         (SELECT sum(count) FROM cm WHERE cm.run_id = k.run_id AND cm.label = k.c) AS support,
+         (SELECT sum(count) FROM cm WHERE cm.run_id = k.run_id AND cm.prediction = k.c) AS predicted,
+         (SELECT sum(count) FROM cm WHERE cm.run_id = k.run_id AND cm.label = k.c AND cm.prediction = k.c) AS tp
+  FROM classes k),
+scored AS (
+  SELECT run_id, CAST(CAST(c AS BIGINT) AS VARCHAR) AS class,
+         CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall,
+         support
+  FROM per_class),
+report AS (
+  SELECT run_id, class, precision, recall,
+         CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+         CAST(support AS BIGINT) AS support
+  FROM scored)
+SELECT * FROM report
+UNION ALL
+SELECT run_id, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM report GROUP BY run_id
+UNION ALL
+SELECT run_id, 'weighted avg',
+       CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(precision * support) / sum(support) END,
+       CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(recall * support) / sum(support) END,
+       CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(f1 * support) / sum(support) END,
+       CAST(sum(support) AS BIGINT)
+FROM report GROUP BY run_id"""
