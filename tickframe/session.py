@@ -36,9 +36,10 @@ def build_session(master: str | None = None, app_name: str = "tickframe",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Where neither the setting nor the context's checkpoint directory is set
-    (a local session), a fresh folder is made and set as the context's
-    checkpoint directory, so later calls find the same root.
+    Where neither the setting nor the context's checkpoint directory is set,
+    a local session gets a fresh folder, set as the context's checkpoint
+    directory so later calls find the same root. A cluster session must name
+    a shared folder: a machine-local one would be lost with its executor.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
@@ -46,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickframe-"))
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
