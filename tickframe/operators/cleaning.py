@@ -57,7 +57,7 @@ def parse_strict(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def _typed_projection(parsed: DataFrame) -> DataFrame:
+def typed_projection(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "seq",
         "symbol",
@@ -71,7 +71,7 @@ def _typed_projection(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_once(parsed: DataFrame, columns: list[str]) -> DataFrame:
+def parsed_once(parsed: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of the parsed rows, unchanged, behind a generator.
 
     A filter on a parsed column would otherwise be pushed below the
@@ -92,15 +92,15 @@ def typed_ticks(raw: DataFrame) -> DataFrame:
     """
     parsed = parse_strict(distinct_ticks(raw.drop("source_file")))
     keep = [c for c in parsed.columns if c not in NUMERIC_FIELDS + ["timestamp"]]
-    valid = _parsed_once(parsed, keep).where(F.col("reason").isNull())
-    return _typed_projection(valid).select(*TYPED_COLUMNS)
+    valid = parsed_once(parsed, keep).where(F.col("reason").isNull())
+    return typed_projection(valid).select(*TYPED_COLUMNS)
 
 
 def tick_rejects(raw: DataFrame) -> DataFrame:
     """The raw rows that fail strict typing, one per seq, with their reason."""
     parsed = parse_strict(distinct_ticks(raw))
     keep = [c for c in parsed.columns if not c.endswith("_typed")]
-    return _parsed_once(parsed, keep).where(F.col("reason").isNotNull())
+    return parsed_once(parsed, keep).where(F.col("reason").isNotNull())
 
 
 def tick_validation(raw: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.operators.cleaning import parse_strict
+from tickframe.operators.cleaning import parsed_once, parse_strict
+from tickframe.sources.ticks import distinct_ticks
 from tickframe.operators.ordering import out_of_order_ticks
 from tickframe.schema import MARKET_EVENT_CODES, ORDER_FLOW_CODES
 
 
 def replayed_ticks(raw: DataFrame) -> DataFrame:
     """Seqs delivered more than once, with their symbol and number of copies."""
-    copies = raw.groupBy("seq").agg(F.first("symbol").alias("symbol"), F.count(F.lit(1)).alias("copies"))
+    # Copies of a seq are identical rows, so grouping on (seq, symbol) is
+    # grouping on seq, and keeps the aggregate hash-based.
+    copies = raw.groupBy("seq", "symbol").agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") > 1).select("seq", "symbol", "copies")
 
 
@@ -23,7 +26,8 @@ def tick_quality_report(raw: DataFrame) -> DataFrame:
     per-symbol aggregate, and the late-tick counts join on the symbol.
     """
     raw_rows = raw.groupBy("symbol").agg(F.count(F.lit(1)).alias("raw_rows"))
-    parsed = parse_strict(raw).dropDuplicates(["seq"])
+    columns = ["seq", "symbol", "order_flow", "market_event", "timestamp_typed", "reason"]
+    parsed = parsed_once(parse_strict(distinct_ticks(raw.drop("source_file"))), columns)
     reason = F.col("reason")
     valid = reason.isNull()
     odd_flow = valid & ~F.coalesce(F.col("order_flow").isin(*ORDER_FLOW_CODES), F.lit(False))

@@ -133,7 +133,7 @@ def type_ticks(stream: DataFrame, typed_path: str, quarantine_path: str, checkpo
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(cleaning._typed_projection(batch.where(F.col("reason").isNull())), typed_path, batch_id)
+            write_batch(cleaning.typed_projection(batch.where(F.col("reason").isNull())), typed_path, batch_id)
             write_batch(batch.where(F.col("reason").isNotNull()).select("seq", "symbol", "reason"),
                         quarantine_path, batch_id)
         finally:
@@ -152,7 +152,8 @@ def _valid_stream(stream: DataFrame) -> DataFrame:
     so an aggregation can follow it in the same query.
     """
     parsed = cleaning.parse_strict(stream.dropDuplicates(["seq"]))
-    return cleaning._typed_projection(parsed.where(F.col("reason").isNull()))
+    keep = [c for c in parsed.columns if c not in cleaning.NUMERIC_FIELDS + ["timestamp", "source_file"]]
+    return cleaning.typed_projection(cleaning.parsed_once(parsed, keep).where(F.col("reason").isNull()))
 
 
 def run_update_aggregate(aggregated: DataFrame, out_path: str, checkpoint: str,
