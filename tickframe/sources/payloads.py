@@ -26,38 +26,43 @@ PAYLOAD_COLUMNS = ["response_id", "symbol", "position", *TICK_FIELDS]
 REJECT_COLUMNS = ["response_id", "symbol", "status", "reason"]
 
 
-def _records(body: Column) -> Column:
-    """The parsed array, or NULL unless the body is a JSON array whose elements are all objects.
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Each response with its parsed ``records`` (usable ones) or its reject ``reason``.
 
-    ``from_json`` yields NULL for text that is not valid JSON; a lone object
-    would be read as a one-element array, so the body must also open with a
-    bracket; a JSON null element gives a NULL struct, which is refused too.
+    The body is parsed in its own projection and later steps read the parsed
+    column, so each body is quoted and parsed once. ``from_json`` yields NULL
+    for text that is not valid JSON; a lone object would be read as a
+    one-element array, so the body must also open and close with a bracket;
+    a JSON null element gives a NULL struct, which is refused too.
     """
+    body = F.col("body")
     quoted = F.regexp_replace(body, BARE_NUMBER_VALUE, '$1"$2"$3')
-    parsed = F.from_json(quoted, BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    is_array = F.ltrim(body).startswith("[") & F.rtrim(body).endswith("]")
-    all_objects = ~F.exists(parsed, lambda r: r.isNull())
-    return F.when(is_array & parsed.isNotNull() & all_objects, parsed)
-
-
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Each response with its parsed ``records`` (usable ones) or its reject ``reason``."""
-    records = _records(F.col("body"))
+    parsed = responses.select(
+        "response_id", "symbol", "status",
+        (F.ltrim(body).startswith("[") & F.rtrim(body).endswith("]")).alias("_bracketed"),
+        F.when(F.col("status") == 200, F.from_json(quoted, BODY_SCHEMA, {"mode": "PERMISSIVE"})).alias("_parsed"),
+    )
+    usable = (F.col("status") == 200) & F.col("_bracketed") & F.col("_parsed").isNotNull() & ~F.exists(
+        "_parsed", lambda r: r.isNull())
+    checked = parsed.select(
+        "response_id", "symbol", "status", F.when(usable, F.col("_parsed")).alias("records")
+    )
     reason = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.lit("http_status"))
-        .when(records.isNull(), F.lit("malformed"))
-    )
-    return responses.select(
-        "response_id", "symbol", "status",
-        F.when(F.col("status") == 200, records).alias("records"),
-        reason.alias("reason"),
+        .when(F.col("records").isNull(), F.lit("malformed"))
     )
+    return checked.withColumn("reason", reason)
 
 
 def payload_rows(classified: DataFrame) -> DataFrame:
-    """One raw tick row per record of a usable response, with its 0-based position."""
-    exploded = classified.where(F.col("reason").isNull()).select(
+    """One raw tick row per record of a usable response, with its 0-based position.
+
+    An unusable response has NULL records, which ``posexplode`` turns into no
+    rows, so no filter is needed (a filter would be pushed below the parse
+    and repeat it).
+    """
+    exploded = classified.select(
         "response_id", "symbol", F.posexplode("records").alias("position", "record")
     )
     return exploded.select(
@@ -67,5 +72,10 @@ def payload_rows(classified: DataFrame) -> DataFrame:
 
 
 def payload_rejects(classified: DataFrame) -> DataFrame:
-    """The responses that cannot be loaded, with status as given and the reason."""
-    return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    """The responses that cannot be loaded, with status as given and the reason.
+
+    The filter reads the reason behind a generator, so it stays above the
+    parse instead of being pushed below it with a copy of the parse.
+    """
+    kept = classified.select(F.inline(F.array(F.struct(*REJECT_COLUMNS))))
+    return kept.where(F.col("reason").isNotNull())
