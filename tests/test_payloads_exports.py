@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows
 from tickframe.plans import analytics as A
 from tickframe.plans import jobs, payloads
 from tickframe.sources import exports
+from tickframe.sources.ticks import read_tick_csv
 from tickframe.sources.payloads import classify_responses, payload_rejects, payload_rows
 
 TICK_FIELDS = ["timestamp", "bid_price", "ask_price", "bid_volume", "ask_volume", "order_flow", "market_event"]
@@ -130,6 +131,13 @@ def test_csv_lines_and_append(spark, odd):
     assert exports.read_csv_log_header(spark, log) == ",".join([*TICK_FIELDS, "seq"])
     assert spark.read.text(os.path.join(log, exports.HEADER_FOLDER)).count() == 1
     assert spark.read.text(log).count() == len(expected) + 5
+    back = read_tick_csv(spark, log)
+    assert back.columns == ["seq", "symbol", "source_file", *TICK_FIELDS]
+    first = {r.seq: r for r in back.collect()}
+    assert first.keys() == expected.keys()
+    some = next(iter(typed.collect()))
+    assert first[some.seq].symbol == some.symbol
+    assert float(first[some.seq].bid_price) == some.bid_price
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
