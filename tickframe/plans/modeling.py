@@ -112,8 +112,14 @@ def tick_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolation-forest score of every tick on its unscaled bid, ask and volumes."""
-    return isolation.isolation_scores(_frame(spark, data_dir), NUMERIC_FIELDS)
+    """Isolation-forest score of every tick on its unscaled bid, ask and volumes.
+
+    The four columns of the model frame are written once to a scratch table,
+    so fitting and scoring read it instead of each re-deriving the frame.
+    """
+    path = scratch_dir(spark, "isolation-frame")
+    _frame(spark, data_dir).select("seq", *NUMERIC_FIELDS).write.parquet(path)
+    return isolation.isolation_scores(spark.read.parquet(path), NUMERIC_FIELDS)
 
 
 def isolation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
