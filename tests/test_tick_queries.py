@@ -28,6 +28,7 @@ CASES = [
     (A.event_frequency_over_time, A.EVENT_FREQUENCY_OVER_TIME_SQL),
     (A.rolling_avg_bid_10min, A.ROLLING_AVG_BID_10MIN_SQL),
     (A.daily_symbol_summary, A.DAILY_SYMBOL_SUMMARY_SQL),
+    (A.symbol_liquidity_profile, A.SYMBOL_LIQUIDITY_PROFILE_SQL),
     (A.price_shock_whatif, A.PRICE_SHOCK_WHATIF_SQL),
     (A.shocked_event_metrics, A.SHOCKED_EVENT_METRICS_SQL),
     (A.ml_input_table, A.ML_INPUT_TABLE_SQL),
@@ -45,3 +46,57 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_at_sf001(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
+
+
+def test_liquidity_profile_matches_brute_force(spark):
+    """Exact median per symbol and hour against Python's, on hand-built groups.
+
+    The groups cover an odd and an even count, tied spreads, a crossed quote,
+    NULL prices and a group with no spread at all.
+    """
+    import statistics
+    from datetime import datetime
+
+    from tickframe.operators.metrics import liquidity_profile
+    from tickframe.schema import TYPED_SCHEMA
+
+    def tick(seq, symbol, hour, bid, ask, bv=1, av=2):
+        return (seq, symbol, datetime(2024, 1, 2, hour, seq % 60), bid, ask, bv, av, "BUY", "NORMAL")
+
+    rows = [
+        tick(1, "A", 9, 10.0, 10.5),
+        tick(2, "A", 9, 10.0, 10.1),
+        tick(3, "A", 9, 10.0, 10.9),
+        tick(4, "A", 10, 10.0, 10.2),
+        tick(5, "A", 10, 10.0, 10.2),
+        tick(6, "A", 10, 10.0, 10.6),
+        tick(7, "A", 10, 10.0, 11.0),
+        tick(8, "B", 9, 5.0, 4.9),
+        tick(9, "B", 9, None, 5.0),
+        tick(10, "B", 9, 5.0, 5.3, bv=None),
+        tick(11, "C", 0, None, 7.0, bv=4, av=5),
+        tick(12, None, 23, 1.0, 1.25),
+    ]
+    got = {
+        (r.symbol, r.hour): (r.ticks, r.median_spread, r.total_bid_volume, r.total_ask_volume)
+        for r in liquidity_profile(spark.createDataFrame(rows, TYPED_SCHEMA)).collect()
+    }
+    expected = {}
+    for key in {(r[1], r[2].hour) for r in rows}:
+        group = [r for r in rows if (r[1], r[2].hour) == key]
+        spreads = [r[4] - r[3] for r in group if r[3] is not None and r[4] is not None]
+        bids = [r[5] for r in group if r[5] is not None]
+        expected[key] = (
+            len(group),
+            statistics.median(spreads) if spreads else None,
+            sum(bids) if bids else None,
+            sum(r[6] for r in group),
+        )
+    assert got.keys() == expected.keys()
+    for key, (ticks, median, bid_volume, ask_volume) in expected.items():
+        g = got[key]
+        assert (g[0], g[2], g[3]) == (ticks, bid_volume, ask_volume), key
+        if median is None:
+            assert g[1] is None, key
+        else:
+            assert abs(g[1] - median) < 1e-12, key

@@ -160,6 +160,50 @@ def daily_symbol_summary(ticks: DataFrame) -> DataFrame:
     )
 
 
+def liquidity_profile(ticks: DataFrame) -> DataFrame:
+    """Per symbol and hour of day: ticks, exact median spread and quoted volumes.
+
+    The median is found without gathering any group's spreads in one place:
+    ticks are first counted per (symbol, hour, spread) with a map-side partial
+    aggregate, so a hot symbol costs one row per distinct spread, not one per
+    tick. A running count over those rows, ordered by spread, then names the
+    spreads at the middle position(s); the window sort spills to disk when a
+    group has many distinct spreads. For an even count the median is the mean
+    of the two middle spreads. NULL spreads count as ticks but not toward the
+    median.
+    """
+    key = ["symbol", "hour"]
+    s = spread()
+    counted = ticks.groupBy("symbol", F.hour("timestamp").alias("hour"), s.alias("spread")).agg(
+        F.count(F.lit(1)).alias("_ticks"),
+        F.sum("bid_volume").alias("_bid_volume"),
+        F.sum("ask_volume").alias("_ask_volume"),
+    )
+    n = F.when(F.col("spread").isNotNull(), F.col("_ticks")).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*key).orderBy("spread").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*key)
+    ranked = counted.select(
+        "*",
+        F.sum(n).over(ordered).alias("_upto"),
+        n.alias("_n"),
+        F.sum(n).over(whole).alias("_valid"),
+    )
+    # 1-based positions of the lower and upper middle spread.
+    lower = F.floor((F.col("_valid") + 1) / 2)
+    upper = F.floor(F.col("_valid") / 2) + 1
+
+    def covers(pos):
+        return (F.col("_upto") - F.col("_n") < pos) & (pos <= F.col("_upto"))
+
+    return ranked.groupBy(*key).agg(
+        F.sum("_ticks").alias("ticks"),
+        ((F.sum(F.when(covers(lower), F.col("spread"))) + F.sum(F.when(covers(upper), F.col("spread")))) / 2)
+        .alias("median_spread"),
+        F.sum("_bid_volume").alias("total_bid_volume"),
+        F.sum("_ask_volume").alias("total_ask_volume"),
+    )
+
+
 def time_bucket(width: str = "1 minute"):
     """Start of the ``width`` bucket holding the tick's own timestamp, aligned to midnight."""
     return F.window("timestamp", width).start

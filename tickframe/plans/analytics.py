@@ -118,6 +118,11 @@ def daily_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_symbol_summary(valid_ticks(spark, data_dir))
 
 
+def symbol_liquidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and hour of day: ticks, median spread and quoted volumes, to rank trading windows."""
+    return metrics.liquidity_profile(valid_ticks(spark, data_dir))
+
+
 def price_shock_whatif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ticks repriced by the default what-if shock."""
     return features.price_shock(valid_ticks(spark, data_dir))
@@ -297,6 +302,11 @@ SELECT symbol, CAST(timestamp AS DATE) AS day, count(*) AS ticks,
        min(bid_price) AS min_bid, max(bid_price) AS max_bid
 FROM valid_ticks GROUP BY symbol, CAST(timestamp AS DATE)"""
 
+SYMBOL_LIQUIDITY_PROFILE_SQL = "WITH " + VALID_TICKS_SQL + """
+SELECT symbol, hour(timestamp) AS hour, count(*) AS ticks, median(ask_price - bid_price) AS median_spread,
+       sum(bid_volume) AS total_bid_volume, sum(ask_volume) AS total_ask_volume
+FROM valid_ticks GROUP BY symbol, hour(timestamp)"""
+
 PRICE_SHOCK_SQL = VALID_TICKS_SQL + """,
 chosen AS (
   SELECT *, CAST(('0x' || substr(md5('shock:' || CAST(seq AS VARCHAR)), 1, 8)) AS UBIGINT) % 10 = 0 AS pick
