@@ -56,8 +56,15 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features, scaled features, label and split of every tick of the model frame."""
-    return model_features.model_feature_table(_frame(spark, data_dir))
+    """Features, scaled features, label and split of every tick of the model frame.
+
+    The frame feeds the category counts, the slot deviations and the output
+    rows. It is written once to a scratch table, so those three read it instead
+    of each re-parsing, deduplicating and filling the log.
+    """
+    path = scratch_dir(spark, "feature-frame")
+    _frame(spark, data_dir).select("seq", *NUMERIC_FIELDS, *model_features.CATEGORY_COLUMNS).write.parquet(path)
+    return model_features.model_feature_table(spark.read.parquet(path))
 
 
 def _labelled(frame: DataFrame, include_label_features: bool = False, seed: int = 1234) -> DataFrame:
