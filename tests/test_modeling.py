@@ -64,3 +64,25 @@ def test_classifiers_score_only_test_rows(spark, sf0001, query):
     assert predictions <= labels | {0.0, 1.0, 2.0}
     accuracy = scored.where(F.col("label") == F.col("prediction")).count() / scored.count()
     assert accuracy > 0.2
+
+
+@pytest.mark.parametrize(
+    "query, keys",
+    [
+        (M.train_test_split, ["seq"]),
+        (M.category_index, ["column", "value"]),
+        (M.feature_scale_factors, ["slot"]),
+    ],
+)
+def test_model_inputs_do_not_depend_on_the_shuffle_layout(spark, odd, query, keys):
+    """A retried or rescheduled stage must give the same split, indexes and scale factors."""
+    runs = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            runs.append(query(spark, odd).toPandas().sort_values(keys, na_position="first").reset_index(drop=True))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(runs[0]) > 0
+    pd.testing.assert_frame_equal(runs[0], runs[1], check_exact=False, rtol=1e-12)
