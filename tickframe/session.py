@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # partition counts from measured sizes and splits skewed join partitions;
@@ -56,3 +56,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root, and read back.
+
+    Cuts the lineage, so that later steps neither repeat the work nor depend
+    on any one executor. The folder is this run's own; it is deleted when the
+    session's JVM ends.
+    """
+    spark = df.sparkSession
+    folder = scratch_dir(spark, name)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
