@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import chat, exact_dedup, mixing
+from tickframe.llm import chat, exact_dedup, language_id, mixing, quality_rules, text_stats
 from tickframe.session import scratch_dir
 
 
@@ -13,6 +13,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _remainder(modulus: int) -> Column:
+    """Of the checksum of the document's id: splits documents for learning and for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Each conversation formatted, with digests of what reads back from the result."""
     rendered = chat.render(chat.fold(chat.log_of_turns(conversations)))
@@ -44,3 +49,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     mixed = mixing.mix(docs, mixing.alternating_weights(docs))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    learned = language_id.learn(docs.where(_remainder(3) != 1))
+    return language_id.identify(docs, learned).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    judged = quality_rules.judge(text_stats.with_statistics(_table(spark, data_dir, "documents")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "good_probability")
