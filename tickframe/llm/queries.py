@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import chat, exact_dedup, language_id, mixing, quality_rules, text_stats
-from tickframe.session import scratch_dir
+from tickframe.llm import (
+    chat,
+    exact_dedup,
+    language_id,
+    mixing,
+    page_text,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    text_stats,
+)
+from tickframe.session import scratch_dir, written_table
+
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +79,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge(text_stats.with_statistics(_table(spark, data_dir, "documents")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "good_probability")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text; the model lies in TOKENIZER_DIR."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return pieces.encode_texts(_table(spark, data_dir, "documents"), model)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of quality label 1, learned from three quarters of the labels."""
+    stats = text_stats.with_statistics(_table(spark, data_dir, "documents"))
+    features = written_table(quality_classifier.with_features(stats), "quality-features")
+    labels = _table(spark, data_dir, "labels").where(_remainder(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    score = quality_classifier.fit(features, labels).score()
+    return features.select("doc_id", (_remainder(4) == 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
