@@ -9,7 +9,7 @@ language in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -126,9 +126,10 @@ def _infer(texts: list[str], chances: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def identify(docs: DataFrame, learned: dict[str, np.ndarray], penalty: float = 3.0,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, ``lang_pred``, ``score`` and ``languages`` (those in the text, with their shares, largest first).
+             text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``lang_pred``, ``score`` and ``languages`` (those in the text, with their shares, largest first).
 
+    The columns in ``keep`` are passed through before them.
     ``score`` is the share of the predicted language, the largest one; ties
     go to the first code. A null text or one without a letter is ``und`` with
     score 0, as is every text when nothing was learned.
@@ -138,25 +139,25 @@ def identify(docs: DataFrame, learned: dict[str, np.ndarray], penalty: float = 3
         smooth = np.column_stack(list(learned.values())) + 0.5
         chances = (smooth / smooth.sum(0)).astype(np.float32)
 
-    kind = docs.schema[id_col].dataType
+    results = ["lang_pred", "score", "languages"]
     schema = T.StructType([
-        T.StructField(id_col, kind), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+        *[docs.schema[name] for name in keep], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
         T.StructField("languages", T.ArrayType(T.StructType([
             T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())])))])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
+            texts = [text or "" for text in batch.column(len(keep)).to_pylist()]
             found: list[list[dict]] = []
             for start, end in _portions(texts):
                 shares = _infer(texts[start:end], chances, penalty) if names else np.zeros((end - start, 0))
                 found += [sorted(({"lang": names[k], "share": min(float(row[k]), 1.0)} for k in np.flatnonzero(row)),
                                  key=lambda part: -part["share"]) for row in shares]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0),
+                *batch.columns[:-1],
                 pa.array([f[0]["lang"] if f else UNDETERMINED for f in found], pa.string()),
                 pa.array([f[0]["share"] if f else 0.0 for f in found], pa.float64()),
                 pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))),
-            ], [id_col, "lang_pred", "score", "languages"])
+            ], [*keep, *results])
 
-    return docs.select(id_col, text_col).mapInArrow(predict, schema)
+    return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(predict, schema)

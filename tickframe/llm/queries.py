@@ -12,6 +12,7 @@ from tickframe.llm import (
     exact_dedup,
     language_id,
     mixing,
+    near_dedup,
     page_text,
     pieces,
     quality_classifier,
@@ -100,3 +101,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_classifier.fit(features, labels).score()
     return features.select("doc_id", (_remainder(4) == 2).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its near-duplicate component: three-word shingles, 85 percent in common."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=85)
