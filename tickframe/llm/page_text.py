@@ -153,7 +153,9 @@ def extract(pages: DataFrame) -> DataFrame:
     and the like; null and empty pages give an empty text.
     """
     parsed = written_table(_parsed(pages), "parsed-pages")
-    found = parsed.join(article_slots(parsed), "host", "left")
+    # Written, so that Spark knows its size: a small one is broadcast and the texts stay where they are.
+    slots = written_table(article_slots(parsed), "article-slots")
+    found = parsed.join(slots, "host", "left")
 
     def in_slot(block):
         return (block["path"] == F.col("slot")) | F.startswith(block["path"], F.concat("slot", F.lit("/")))
