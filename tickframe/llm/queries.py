@@ -17,6 +17,7 @@ from tickframe.llm import (
     pieces,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     text_stats,
 )
 from tickframe.session import scratch_dir, written_table
@@ -106,3 +107,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its near-duplicate component: three-word shingles, 85 percent in common."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurred earlier in the corpus, and a digest of the rest."""
+    return repeated_passages.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"))
