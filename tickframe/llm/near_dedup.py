@@ -115,9 +115,9 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, words: int, percent
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                         lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    dealt = (docs.join(candidates, "id").join(sizes, "component")
-             .select("id", "text", "component", F.explode(pairs).alias("pair"))
-             .select("id", "text", "component", "pair.low", "pair.high"))
+    places = candidates.join(sizes, "component").select("id", "component", F.explode(pairs).alias("pair"))
+    # One narrow table meets the texts once, and by the same join at every size.
+    dealt = docs.join(places.select("id", "component", "pair.low", "pair.high").hint("merge"), "id")
     kind = docs.schema["id"].dataType
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
 
