@@ -27,11 +27,25 @@ PORTION = 2_000_000
 SHARD_BYTES = 6_000_000
 _PLACE = np.uint64((1 << 24) - 1)
 _HASH = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_HEAD = np.dtype([("seed", np.uint64), ("doc", np.int64), ("start", np.int64), ("size", np.int64)])
+_HEAD = np.dtype([("seed", np.uint64), ("doc", np.int64), ("start", np.int64), ("size", np.int64), ("at", np.int64)])
+# A string of LENGTH bytes reaches this far past its minimizer on one side at least.
+_SIDE = (LENGTH - SEED_BYTES + 1) // 2
 
 
-def _segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of strings and minimizer of each segment of ``data``, at least LENGTH bytes."""
+def _columns(head: np.ndarray) -> bytes:
+    """The fields of ``head`` one after the other, which compress better than rows."""
+    return b"".join(np.ascontiguousarray(head[name]).tobytes() for name in _HEAD.names)
+
+
+def _heads(data: bytes, n: int) -> np.ndarray:
+    head = np.empty(n, _HEAD)
+    for k, name in enumerate(_HEAD.names):
+        head[name] = np.frombuffer(data, _HEAD[name], n, 8 + 8 * n * k)
+    return head
+
+
+def _segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of strings, minimizer and its place for each segment of ``data``, at least LENGTH bytes."""
     h = _HASH[data]
     for k in (1, 2, 4, 8):
         h = h[:-k] * np.uint64(0x9E3779B97F4A7C15 + 2 * k) + (h[k:] ^ (h[k:] >> np.uint64(29)))
@@ -43,7 +57,7 @@ def _segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if reach < width:
         h = np.minimum(h[:len(h) - (width - reach)], h[width - reach:])
     starts = np.concatenate([[0], np.flatnonzero(np.diff(h)) + 1])
-    return starts, np.diff(np.append(starts, len(h))), h[starts] >> np.uint64(24)
+    return starts, np.diff(np.append(starts, len(h))), h[starts] >> np.uint64(24), (h[starts] & _PLACE).astype(np.int64)
 
 
 def _first_only(heads: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +69,19 @@ def _first_only(heads: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.n
     return own, again
 
 
+def _may_share(head: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Which segments agree with another one around their minimizer, far enough to one side for a common string."""
+    found = np.zeros(len(texts), bool)
+    for left, right in ((_SIDE, SEED_BYTES), (0, SEED_BYTES + _SIDE)):
+        first: dict[bytes, int] = {}
+        for k, (text, at) in enumerate(zip(texts, head["at"].tolist())):
+            if at >= left and at + right <= len(text):
+                other = first.setdefault(text[at - left:at + right], k)
+                if other != k:
+                    found[other] = found[k] = True
+    return found
+
+
 def _shard_rows(docs: DataFrame, shards: int) -> DataFrame:
     """(shard, packed): segments by shard. Repeats within a portion go along without their text, spread by document."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +97,7 @@ def _shard_rows(docs: DataFrame, shards: int) -> DataFrame:
             chosen = np.flatnonzero(own | again)
             chosen = chosen[np.argsort(target[chosen], kind="stable")]
             groups = np.split(chosen, np.flatnonzero(np.diff(target[chosen])) + 1)
-            blobs = [packer.compress(len(g).to_bytes(8, "little") + head[g].tobytes()
+            blobs = [packer.compress(len(g).to_bytes(8, "little") + _columns(head[g])
                                      + b"".join(texts[k] for k in g.tolist() if own[k])) for g in groups]
             return pa.RecordBatch.from_arrays(
                 [pa.array([int(target[g[0]]) for g in groups], pa.int64()), pa.array(blobs, pa.binary())], ["shard", "packed"])
@@ -81,9 +108,10 @@ def _shard_rows(docs: DataFrame, shards: int) -> DataFrame:
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 for begin in range(0, max(len(data) - LENGTH + 1, 0), PORTION):
                     part = data[begin:begin + PORTION + LENGTH - 1]
-                    starts, counts, seeds = _segments(np.frombuffer(part, np.uint8))
+                    starts, counts, seeds, places = _segments(np.frombuffer(part, np.uint8))
                     head = np.zeros(len(starts), _HEAD)
                     head["seed"], head["doc"], head["start"], head["size"] = seeds, doc, starts + begin, counts + LENGTH - 1
+                    head["at"] = places - starts
                     heads.append(head)
                     texts += [part[a:a + n] for a, n in zip(starts.tolist(), head["size"].tolist())]
                     size += len(part)
@@ -102,7 +130,7 @@ def _repeats(rows: pa.Table) -> pa.Table:
     for blob in rows.column("packed"):
         data = unpack.decompress(blob.as_py())
         n = int.from_bytes(data[:8], "little")
-        head = np.frombuffer(data, _HEAD, n, 8)
+        head = _heads(data, n)
         ends = 8 + n * _HEAD.itemsize + np.cumsum(np.maximum(head["size"], 0))
         heads.append(head)
         texts += [data[b - a:b] if a > 0 else None for a, b in zip(head["size"].tolist(), ends.tolist())]
@@ -110,7 +138,7 @@ def _repeats(rows: pa.Table) -> pa.Table:
     known = head[head["size"] < 0]
     found = [(known["doc"], known["start"], known["start"] - known["size"])]
     # Only segments that share their minimizer can have a string in common.
-    _, seed, times = np.unique(head["seed"], return_inverse=True, return_counts=True)
+    _, seed = np.unique(head["seed"], return_inverse=True)
     alone = np.bincount(seed, head["size"] > 0) < 2
     chosen = np.flatnonzero((head["size"] > 0) & ~alone[seed])
     chosen = chosen[np.lexsort((head["start"][chosen], head["doc"][chosen]))]
@@ -119,8 +147,7 @@ def _repeats(rows: pa.Table) -> pa.Table:
         copies = head[chosen[again]]
         found.append((copies["doc"], copies["start"], copies["start"] + copies["size"]))
         chosen = chosen[own]
-        _, seed, times = np.unique(head["seed"][chosen], return_inverse=True, return_counts=True)
-        chosen = chosen[times[seed] > 1]
+        chosen = chosen[_may_share(head[chosen], [texts[k] for k in chosen.tolist()])]
     if len(chosen):
         part = head[chosen]
         text = np.frombuffer(b"".join([texts[k] for k in chosen.tolist()]), np.uint8)
