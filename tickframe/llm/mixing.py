@@ -95,6 +95,8 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int
 
 def emit(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The mixed corpus: each document of ``docs`` as often as ``mixed`` says, with its own columns."""
-    copies = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    found = docs.join(copies, "doc_id")
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    # The columns travel as one struct, so none can clash with the join's.
+    found = docs.select(F.struct(*docs.columns).alias("document")).join(
+        copies, F.col("document.doc_id").eqNullSafe(F.col("id")))
+    return found.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")

@@ -121,7 +121,7 @@ def _shard_rows(docs: DataFrame, shards: int) -> DataFrame:
         if heads:
             yield packed(heads, texts)
 
-    return docs.select("doc_id", "text").mapInArrow(send, "shard long, packed binary")
+    return docs.where("doc_id IS NOT NULL").mapInArrow(send, "shard long, packed binary")
 
 
 def _repeats(rows: pa.Table) -> pa.Table:
@@ -175,6 +175,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a document with a smaller id, or further left in the same one. Texts count
     as UTF-8 bytes, null as none; strings never cross documents. ``spans`` are
     the removed runs (start, stop). Ids are integers; rows with equal id and text are one document.
+    A text without an id has no place in that order: it stays whole, and nothing counts as its repeat.
     """
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
