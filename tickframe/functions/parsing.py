@@ -13,7 +13,7 @@ STRICT_INTEGER_PATTERN = r"^\s*([+-]?\d+)\s*$"
 # Shapes accepted by lenient parsing.
 LENIENT_NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 LENIENT_TIMESTAMP_PATTERN = (
-    r"^\s*(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\d*\s*$"
+    r"^\s*(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d*)?\s*$"
 )
 
 

@@ -205,8 +205,12 @@ def liquidity_profile(ticks: DataFrame) -> DataFrame:
 
 
 def time_bucket(width: str = "1 minute"):
-    """Start of the ``width`` bucket holding the tick's own timestamp, aligned to midnight."""
-    return F.window("timestamp", width).start
+    """Start of the ``width`` bucket holding the tick's own timestamp; each day's buckets start at midnight."""
+    midnight = F.to_date("timestamp").cast("timestamp_ntz")
+    since = F.unix_micros(F.lit("1970-01-01 00:00:00Z").cast("timestamp") + F.expr(f"INTERVAL {width}"))
+    seconds = F.hour("timestamp") * 3600 + F.minute("timestamp") * 60 + F.second("timestamp")
+    full = F.floor(seconds.cast("long") * 1_000_000 / since) * since
+    return midnight + F.make_dt_interval(secs=(full / 1_000_000).cast("decimal(18,6)"))
 
 
 def avg_ask_over_time(ticks: DataFrame, width: str = "1 minute") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 from tickframe.functions.formatting import shortest_double_text
 from tickframe.functions.parsing import md5_bucket
 from tickframe.operators.cleaning import NUMERIC_FIELDS
+from tickframe.schema import MARKET_EVENT_CODES, ORDER_FLOW_CODES
 
 CATEGORY_COLUMNS = ["order_flow", "market_event"]
 
@@ -48,6 +49,16 @@ def category_index(frame: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> D
     return counts.withColumn("index", (F.row_number().over(order) - 1).cast("double"))
 
 
+def known_codes(frame: DataFrame) -> DataFrame:
+    """The frame with NULL for category values that are no fixed code, such as means that filled a gap.
+
+    A mean that equals a fixed code counts as that code.
+    """
+    fixed = {"order_flow": ORDER_FLOW_CODES, "market_event": MARKET_EVENT_CODES}
+    return frame.withColumns({c: F.when(F.col(c).isin([float(v) for v in codes.values()]), F.col(c))
+                              for c, codes in fixed.items()})
+
+
 def _index_lookup(index: DataFrame, column: str) -> DataFrame:
     """value -> index of one column, with the column's number of categories."""
     per_column = Window.partitionBy("column")

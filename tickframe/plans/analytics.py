@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import cleaning, features, metrics, ordering
+from tickframe.plans import storage
 from tickframe.plans.inputs import enriched_ticks as _enriched
 from tickframe.plans.inputs import (
     DISTINCT_TICKS_SQL,
@@ -14,18 +15,22 @@ from tickframe.plans.inputs import (
     raw_ticks,
     valid_ticks,
 )
-from tickframe.schema import TYPED_COLUMNS
+from tickframe.session import session_folder
 from tickframe.sources.ticks import distinct_ticks
 
 
 def typed_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid ticks of the raw log, strictly typed, one row per seq."""
-    return valid_ticks(spark, data_dir).select(*TYPED_COLUMNS)
+    """The valid ticks of the raw log, strictly typed, one row per seq, from the stored table."""
+    folder = session_folder(spark, "tick-store")
+    storage.store_ticks(raw_ticks(spark, data_dir), f"{folder}/ticks", f"{folder}/rejects")
+    return storage.stored_ticks(spark, f"{folder}/ticks")
 
 
 def tick_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seq that fails strict typing, with the first failing check."""
-    return cleaning.tick_validation(raw_ticks(spark, data_dir))
+    """Every seq that fails strict typing, with the first failing check, from the stored quarantine."""
+    folder = session_folder(spark, "tick-store")
+    storage.store_rejects(cleaning.tick_rejects(raw_ticks(spark, data_dir)), f"{folder}/rejects")
+    return storage.stored_rejects(spark, f"{folder}/rejects").select("seq", "symbol", "reason")
 
 
 def enriched_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

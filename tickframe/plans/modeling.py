@@ -12,7 +12,7 @@ from tickframe.operators.cleaning import NUMERIC_FIELDS
 from tickframe.plans.inputs import flow_predictions, raw_ticks, valid_ticks
 from tickframe.schema import ORDER_FLOW_CODES
 from tickframe.functions.parsing import code_of
-from tickframe.session import scratch_dir
+from tickframe.session import scratch_dir, session_folder, written_table
 from tickframe.sources.ticks import distinct_ticks
 
 
@@ -62,12 +62,14 @@ def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rows. It is written once to a scratch table, so those three read it instead
     of each re-parsing, deduplicating and filling the log.
     """
-    path = scratch_dir(spark, "feature-frame")
-    _frame(spark, data_dir).select("seq", *NUMERIC_FIELDS, *model_features.CATEGORY_COLUMNS).write.parquet(path)
-    return model_features.model_feature_table(spark.read.parquet(path))
+    frame = _frame(spark, data_dir).select("seq", *NUMERIC_FIELDS, *model_features.CATEGORY_COLUMNS)
+    return model_features.model_feature_table(written_table(frame, "feature-frame"))
 
 
 def _labelled(frame: DataFrame, include_label_features: bool = False, seed: int = 1234) -> DataFrame:
+    frame = written_table(
+        model_features.known_codes(frame).select("seq", *NUMERIC_FIELDS, *model_features.CATEGORY_COLUMNS)
+        .where("order_flow IS NOT NULL"), "labelled-frame")
     featured = model_features.with_features(frame)
     out = models.classifier_features(featured, include_label_features)
     return out.select(
@@ -112,10 +114,17 @@ def next_flow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three k-means clusters of the scaled feature vectors."""
-    table = model_features.model_feature_table(_frame(spark, data_dir))
-    assigned, _ = models.kmeans_clusters(table)
-    return assigned
+    """Three k-means clusters of the scaled feature vectors, from the stored result."""
+    folder = session_folder(spark, "tick-clusters")
+    save_clusters(model_feature_table(spark, data_dir).select("seq", "scaled_features"), folder)
+    return spark.read.parquet(f"{folder}/clusters")
+
+
+def save_clusters(scaled: DataFrame, folder: str, seed: int = 1234) -> None:
+    """Cluster ``scaled`` and write ``clusters`` and ``cluster_centres`` side by side, replacing earlier ones."""
+    assigned, centres = models.kmeans_clusters(written_table(scaled, "scaled-features"), seed=seed)
+    assigned.write.mode("overwrite").parquet(f"{folder}/clusters")
+    centres.write.mode("overwrite").parquet(f"{folder}/cluster_centres")
 
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +133,14 @@ def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The four columns of the model frame are written once to a scratch table,
     so fitting and scoring read it instead of each re-deriving the frame.
     """
-    path = scratch_dir(spark, "isolation-frame")
-    _frame(spark, data_dir).select("seq", *NUMERIC_FIELDS).write.parquet(path)
-    return isolation.isolation_scores(spark.read.parquet(path), NUMERIC_FIELDS)
+    frame = written_table(_frame(spark, data_dir).select("seq", *NUMERIC_FIELDS), "isolation-frame")
+    return isolation.isolation_scores(frame, NUMERIC_FIELDS)
 
 
 def isolation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten percent most isolated ticks."""
-    return isolation.flag_most_isolated(isolation_scores(spark, data_dir))
+    # Written, as the quantile and the filter would each score every tick.
+    return isolation.flag_most_isolated(written_table(isolation_scores(spark, data_dir), "isolation-scores"))
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +169,8 @@ def run_model_job(raw: DataFrame, out_root: str, last_n: int | None = 100, seed:
     frame = cleaning.recent_model_frame(raw, last_n) if last_n else cleaning.model_frame(raw)
     frame_path = os.path.join(out_root, "model_frame")
     frame.write.mode("overwrite").parquet(frame_path)
-    frame = spark.read.parquet(frame_path)
+    # Means that fill gaps differ by symbol; as categories they would grow with the symbols.
+    frame = model_features.known_codes(spark.read.parquet(frame_path))
 
     index = model_features.category_index(frame)
     featured = model_features.with_features(frame, index)
@@ -178,31 +188,26 @@ def run_model_job(raw: DataFrame, out_root: str, last_n: int | None = 100, seed:
         df.write.mode("overwrite").parquet(os.path.join(out_root, name))
     featured = spark.read.parquet(os.path.join(out_root, "model_features"))
 
-    labelled = models.classifier_features(model_features.with_features(frame, index)).select(
-        "seq", F.col("order_flow_index").alias("label"), "raw_features",
-        model_features.split_of("seq", seed).alias("split"),
-    )
+    labelled = _labelled(frame, seed=seed)
     predictions = models.train_and_score(labelled, models.random_forest(seed)).select(
         F.lit(0).cast("bigint").alias("run_id"), F.lit("random_forest").alias("model"), "*"
     )
     pred_path = os.path.join(out_root, "predictions")
     predictions.write.mode("overwrite").parquet(pred_path)
     predictions = spark.read.parquet(pred_path)
-    clusters, centres = models.kmeans_clusters(featured, seed=seed)
+    save_clusters(featured.select("seq", "scaled_features"), out_root, seed)
     scores = isolation.isolation_scores(frame, NUMERIC_FIELDS, seed=seed)
     later = {
         "accuracy": evaluation.prediction_accuracy(predictions),
         "confusion_matrix": evaluation.confusion_matrix(predictions),
         "classification_report": evaluation.classification_report(predictions),
-        "clusters": clusters,
-        "cluster_centres": centres,
         "isolation_scores": scores,
     }
     for name, df in later.items():
         df.write.mode("overwrite").parquet(os.path.join(out_root, name))
     scores = spark.read.parquet(os.path.join(out_root, "isolation_scores"))
     isolation.flag_most_isolated(scores).write.mode("overwrite").parquet(os.path.join(out_root, "isolation_anomalies"))
-    names = ["model_frame", *outputs, "predictions", *later, "isolation_anomalies"]
+    names = ["model_frame", *outputs, "predictions", "clusters", "cluster_centres", *later, "isolation_anomalies"]
     counts = [(n, spark.read.parquet(os.path.join(out_root, n)).count()) for n in names]
     return spark.createDataFrame(counts, "result string, rows bigint")
 

@@ -14,29 +14,39 @@ from pyspark.sql import functions as F
 from tickframe.functions.formatting import json_record, typed_csv_line
 from tickframe.operators import ordering
 from tickframe.plans.inputs import feed_responses, raw_ticks, valid_ticks
+from tickframe.session import session_folder, written_table
 from tickframe.sources import exports, payloads
 from tickframe.sources.ticks import distinct_ticks
 
 
 def payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One raw tick row per record of each usable feed response."""
-    return payloads.payload_rows(payloads.classify_responses(feed_responses(spark, data_dir)))
+    """One raw tick row per record of each usable feed response, from the tables that the load writes."""
+    folder = session_folder(spark, "feed-load")
+    ingest_payloads(feed_responses(spark, data_dir), f"{folder}/rows", f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/rows")
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed responses that cannot be loaded, with the reason."""
-    return payloads.payload_rejects(payloads.classify_responses(feed_responses(spark, data_dir)))
+    """The feed responses that cannot be loaded, with the reason, from the quarantine that the load writes."""
+    folder = session_folder(spark, "feed-load")
+    ingest_payloads(feed_responses(spark, data_dir), f"{folder}/rows", f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/rejects").select(*payloads.REJECT_COLUMNS)
 
 
 def ingest_payloads(responses: DataFrame, rows_path: str, rejects_path: str) -> None:
-    """Load feed responses: raw tick rows to ``rows_path``, rejects to ``rejects_path``.
+    """Load feed responses: raw tick rows to ``rows_path``, rejects with their bodies to ``rejects_path``.
 
-    The responses are classified once and written as an intermediate table,
-    so each body is parsed once for both outputs.
+    The responses are classified once and written as an intermediate table
+    for both outputs. A response that either table already holds is left out,
+    so running the load again adds nothing.
     """
-    classified = payloads.classify_responses(responses)
+    spark = responses.sparkSession
+    for path in (rows_path, rejects_path):
+        if exports.path_exists(spark, path):
+            responses = responses.join(spark.read.parquet(path).select("response_id").distinct(), "response_id", "left_anti")
+    classified = written_table(payloads.classify_responses(responses), "classified-responses")
     payloads.payload_rows(classified).write.mode("append").parquet(rows_path)
-    payloads.payload_rejects(classified).write.mode("append").parquet(rejects_path)
+    payloads.rejected_bodies(classified).write.mode("append").parquet(rejects_path)
 
 
 def json_export_records(raw: DataFrame) -> DataFrame:

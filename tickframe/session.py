@@ -58,6 +58,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def session_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder under the checkpoint root, deleted when the session's JVM ends."""
+    folder = scratch_dir(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def written_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint root, and read back.
 
@@ -66,8 +76,6 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
     session's JVM ends.
     """
     spark = df.sparkSession
-    folder = scratch_dir(spark, name)
+    folder = session_folder(spark, name) + "/rows"
     df.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)

@@ -22,6 +22,9 @@ BODY_SCHEMA = T.ArrayType(PAYLOAD_RECORD_SCHEMA)
 # written (``1.50`` stays ``1.50``, ``1e3`` stays ``1e3``).
 BARE_NUMBER_VALUE = r'((?<!\\)"\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(\s*[,}])'
 
+# JSON as its standard has it: double quotes only, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 PAYLOAD_COLUMNS = ["response_id", "symbol", "position", *TICK_FIELDS]
 REJECT_COLUMNS = ["response_id", "symbol", "status", "reason"]
 
@@ -29,23 +32,27 @@ REJECT_COLUMNS = ["response_id", "symbol", "status", "reason"]
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response with its parsed ``records`` (usable ones) or its reject ``reason``.
 
-    The body is parsed in its own projection and later steps read the parsed
-    column, so each body is quoted and parsed once. ``from_json`` yields NULL
-    for text that is not valid JSON; a lone object would be read as a
-    one-element array, so the body must also open and close with a bracket;
-    a JSON null element gives a NULL struct, which is refused too.
+    The bodies are parsed in their own projection and later steps read the
+    parsed columns. ``from_json`` yields NULL for text that is not valid JSON,
+    but it stops after the first value. The body is therefore also read as the
+    first of two array elements, the second being the body's digest: only one
+    whole value, with nothing after it, leaves the digest in second place. A
+    lone object would be read as a one-element array, so the body must open
+    with a bracket; a JSON null element gives a NULL struct, which is refused too.
     """
     body = F.col("body")
+    digest = F.md5(body)
+    framed = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT_JSON)
     quoted = F.regexp_replace(body, BARE_NUMBER_VALUE, '$1"$2"$3')
     parsed = responses.select(
-        "response_id", "symbol", "status",
-        (F.ltrim(body).startswith("[") & F.rtrim(body).endswith("]")).alias("_bracketed"),
-        F.when(F.col("status") == 200, F.from_json(quoted, BODY_SCHEMA, {"mode": "PERMISSIVE"})).alias("_parsed"),
+        "response_id", "symbol", "status", "body",
+        (body.rlike(r"^[ \t\r\n]*\[") & F.get(framed, F.lit(1)).eqNullSafe(digest)).alias("_one_array"),
+        F.when(F.col("status") == 200, F.from_json(quoted, BODY_SCHEMA, STRICT_JSON)).alias("_parsed"),
     )
-    usable = (F.col("status") == 200) & F.col("_bracketed") & F.col("_parsed").isNotNull() & ~F.exists(
+    usable = (F.col("status") == 200) & F.col("_one_array") & F.col("_parsed").isNotNull() & ~F.exists(
         "_parsed", lambda r: r.isNull())
     checked = parsed.select(
-        "response_id", "symbol", "status", F.when(usable, F.col("_parsed")).alias("records")
+        "response_id", "symbol", "status", "body", F.when(usable, F.col("_parsed")).alias("records")
     )
     reason = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
@@ -71,11 +78,16 @@ def payload_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def payload_rejects(classified: DataFrame) -> DataFrame:
-    """The responses that cannot be loaded, with status as given and the reason.
+def rejected_bodies(classified: DataFrame) -> DataFrame:
+    """The responses that cannot be loaded, with status and body as given and the reason.
 
     The filter reads the reason behind a generator, so it stays above the
     parse instead of being pushed below it with a copy of the parse.
     """
-    kept = classified.select(F.inline(F.array(F.struct(*REJECT_COLUMNS))))
+    kept = classified.select(F.inline(F.array(F.struct(*REJECT_COLUMNS, "body"))))
     return kept.where(F.col("reason").isNotNull())
+
+
+def payload_rejects(classified: DataFrame) -> DataFrame:
+    """The responses that cannot be loaded, with status as given and the reason."""
+    return rejected_bodies(classified).select(*REJECT_COLUMNS)

@@ -44,5 +44,5 @@ def read_tick_csv(spark: SparkSession, path: str) -> DataFrame:
     survives Spark's unordered reading of file splits.
     """
     schema = ",".join(f"`{c}` string" for c in TICK_FIELDS) + ", `seq` bigint, `symbol` string"
-    df = spark.read.schema(schema).option("header", False).csv(path)
+    df = spark.read.schema(schema).options(header=False, escape='"', multiLine=True).csv(path)
     return df.withColumn("source_file", F.col("_metadata.file_path")).select(*RAW_COLUMNS)

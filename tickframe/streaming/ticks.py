@@ -240,7 +240,7 @@ def ingest_payload_stream(stream: DataFrame, rows_path: str, rejects_path: str,
         batch.persist()
         try:
             write_batch(payloads.payload_rows(batch), rows_path, batch_id)
-            write_batch(payloads.payload_rejects(batch), rejects_path, batch_id)
+            write_batch(payloads.rejected_bodies(batch), rejects_path, batch_id)
         finally:
             batch.unpersist()
 
