@@ -50,8 +50,10 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = 64,
         "digest-groups",
     )
     fresh = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
+    # Dealt by bucket, so that a bucket gets one new file whatever the number of tasks.
+    bucket = F.pmod(F.hash("digest"), F.lit(buckets))
     (fresh.select("digest", F.col("best_id").alias("keep_id"))
-     .repartition(buckets, "digest")
+     .repartition(buckets, bucket)
      .write.mode("append").format("parquet").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
     # Written, so that both sides of the last join are shuffled and adaptive
     # execution can split the partition of a text with very many copies.
