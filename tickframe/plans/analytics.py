@@ -16,7 +16,6 @@ from tickframe.plans.inputs import (
     valid_ticks,
 )
 from tickframe.session import session_folder
-from tickframe.sources.ticks import distinct_ticks
 
 
 def typed_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +155,7 @@ def volatility_top_decile_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def recent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten ticks of each symbol by arrival, raw."""
-    return ordering.recent_ticks(distinct_ticks(raw_ticks(spark, data_dir)))
+    return ordering.recent_ticks(raw_ticks(spark, data_dir))
 
 
 def out_of_order_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

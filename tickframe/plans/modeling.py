@@ -52,7 +52,7 @@ def flow_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded hash split of every distinct seq into train and test."""
-    return model_features.train_test_split(distinct_ticks(raw_ticks(spark, data_dir)).select("seq"))
+    return model_features.train_test_split(distinct_ticks(raw_ticks(spark, data_dir).select("seq")))
 
 
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

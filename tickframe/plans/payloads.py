@@ -70,7 +70,7 @@ def recent_payloads(raw: DataFrame, n: int = 10) -> DataFrame:
     The tail is cut with a per-symbol top-n before any grouping, so a group
     holds at most ``n`` small records even for the busiest symbol.
     """
-    tail = ordering.recent_ticks(distinct_ticks(raw), n)
+    tail = ordering.recent_ticks(raw, n)
     grouped = tail.groupBy("symbol").agg(
         F.array_sort(F.collect_list(F.struct("seq", json_record().alias("record")))).alias("_tail")
     )
