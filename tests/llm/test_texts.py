@@ -175,3 +175,23 @@ def test_articles_leave_the_template_behind(spark):
     assert found == {k: text for k, (_, text) in bodies.items()} | {
         20: "", 21: "", 22: "plain text < 3", 23: "open", 24: "No slot here"}
     assert page_text.extract(pages.limit(0)).count() == 0
+
+
+def articles(spark, *bodies: str) -> list[str]:
+    """The article of each body, all of them pages of one host."""
+    rows = [(k, f"http://example.test/{k}", body) for k, body in enumerate(bodies)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_articles_keep_all_their_parts(spark):
+    items = "".join(f"<li>item {k} of list #</li>" for k in range(9))
+    rows = "".join(f"<tr><td>cell {k} of table #</td></tr>" for k in range(9))
+    listed, tabled = (" ".join(f"{word} {k} of {kind} #" for k in range(9)) for word, kind in (("item", "list"), ("cell", "table")))
+    made = [(f"<article><h1>Title #</h1><p>Opening #</p>{part}<p>End #</p></article>", f"Title # Opening # {text} End #")
+            for part, text in (
+                (f"<ul>{items}</ul>", listed), (f"<table>{rows}</table>", tabled),
+                (f"<section><p>Short #</p></section><section><ul>{items}</ul></section>", f"Short # {listed}"),
+                (f"<div>Intro #</div><div id='body'><table>{rows}</table></div>", f"Intro # {tabled}"))]
+    for html, text in made:
+        assert articles(spark, *[html.replace("#", str(n)) for n in range(4)]) == [text.replace("#", str(n)) for n in range(4)]

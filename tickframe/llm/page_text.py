@@ -1,16 +1,8 @@
-"""Main text of web pages, by deducing each host's page template.
-
-Pages of one host come from one template. Its containers occur together: on
-every page equally often. Containers are therefore grouped into equivalence
-classes by their occurrence vector over the host's pages. The classes that
-most pages share nest into the template, and its innermost container that
-still holds most of the host's running text is the article's slot.
-"""
+"""Main text of web pages: all text outside menus, notices and the like."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,8 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.session import written_table
-
 # Elements that run within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small "
@@ -39,19 +29,18 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Page(HTMLParser):
-    """Splits a page into text blocks, each with its path of containers."""
+    """Splits a page into the text blocks that may belong to its article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, whether the text here may belong to an article
-        self.blocks: list[tuple[str, str]] = []
-        self.seen: Counter[str] = Counter()
+        self.open: list[tuple[str, bool]] = []  # tag, whether the text here may belong to an article
+        self.blocks: list[str] = []
         self.text: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text and (not self.open or self.open[-1][2]):
-            self.blocks.append((self.open[-1][1] if self.open else "", text))
+        if text and (not self.open or self.open[-1][1]):
+            self.blocks.append(text)
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -61,14 +50,11 @@ class _Page(HTMLParser):
         if tag in VOID or tag not in CONTAINERS and tag not in SILENT:
             return
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        _, path, inside = self.open[-1] if self.open else ("", "", True)
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
+        inside = not self.open or self.open[-1][1]
+        in_article = any(t in ("article", "main") for t, _ in self.open)
         silent = tag in SILENT or tag == "header" and not in_article or (
             tag != "body" and not OUTSIDE.isdisjoint(_WORD.findall(named)))
-        if tag in CONTAINERS:
-            path = f"{path}/{tag}" + (f".{'.'.join(named.split())}" if named.strip() else "")
-            self.seen[path] += 1
-        self.open.append((tag, path, inside and not silent))
+        self.open.append((tag, inside and not silent))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -88,78 +74,31 @@ class _Page(HTMLParser):
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, the text blocks and, per container, how often it occurs and the text in it."""
+    """page_id, url and the text blocks of each page."""
     schema = T.StructType([
         T.StructField("page_id", pages.schema["page_id"].dataType), T.StructField("url", T.StringType()),
-        T.StructField("blocks", T.ArrayType(T.StructType([
-            T.StructField("path", T.StringType()), T.StructField("text", T.StringType())]))),
-        T.StructField("containers", T.ArrayType(T.StructType([
-            T.StructField("path", T.StringType()), T.StructField("times", T.LongType()), T.StructField("chars", T.LongType())])))])
-    kinds = [pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())])),
-             pa.list_(pa.struct([("path", pa.string()), ("times", pa.int64()), ("chars", pa.int64())]))]
+        T.StructField("blocks", T.ArrayType(T.StringType()))])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                blocks, containers = [], []
+                blocks = []
                 for html in part.column(2).to_pylist():
                     page = _Page()
                     page.feed(html or "")
                     page.close()
-                    chars: Counter[str] = Counter()
-                    for path, text in page.blocks:
-                        steps = path.split("/")
-                        for depth in range(2, len(steps) + 1):
-                            chars["/".join(steps[:depth])] += len(text)
-                    blocks.append([{"path": path, "text": text} for path, text in page.blocks])
-                    containers.append([{"path": p, "times": n, "chars": chars[p]} for p, n in page.seen.items()])
+                    blocks.append(page.blocks)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(blocks, kinds[0]), pa.array(containers, kinds[1])],
-                    ["page_id", "url", "blocks", "containers"])
-
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
-    return pages.select("page_id", "url", "html").mapInArrow(parse, schema).withColumn("host", host)
-
+                    [part.column(0), part.column(1), pa.array(blocks, pa.list_(pa.string()))], ["page_id", "url", "blocks"])
 
-def article_slots(parsed: DataFrame, support: float = 0.5, share: float = 0.5) -> DataFrame:
-    """(host, slot): the path of the container that holds each host's articles.
-
-    Containers with equal occurrence vectors have equal fingerprints, which
-    are combined page by page, so no host's pages ever meet in one task. A
-    class is valid when it occurs on at least ``support`` of the host's pages;
-    the slot is the innermost container of valid classes with at least
-    ``share`` of the running text. A host without one has no row.
-    """
-    seen = parsed.select("page_id", "host", F.explode("containers").alias("c")).select("page_id", "host", "c.*")
-    tokens = seen.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars"))
-    totals = parsed.groupBy("host").agg(
-        F.count("*").alias("all_pages"),
-        F.sum(F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.length(b["text"]))).alias("all_chars"))
-    classes = tokens.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("path", "chars")).alias("members"))
-    template = (classes.join(totals, "host").where(F.col("pages") >= support * F.col("all_pages"))
-                .select("host", "all_chars", F.explode("members").alias("m"))
-                .where((F.col("m.chars") > 0) & (F.col("m.chars") >= share * F.col("all_chars"))))
-    depth = F.size(F.split("m.path", "/"))
-    return template.groupBy("host").agg(F.max(F.struct(depth.alias("depth"), F.col("m.chars"), F.col("m.path"))).alias("best")).select(
-        "host", F.col("best.path").alias("slot"))
+    return pages.select("page_id", "url", "html").mapInArrow(parse, schema)
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url and ``text``: the article of each page, blocks in page order joined by one space.
 
-    A page without the host's slot gives all its text outside menus, notices
-    and the like; null and empty pages give an empty text.
+    All text outside menus, notices and the like belongs to it, in whatever
+    containers it lies; null and empty pages give an empty text.
     """
-    parsed = written_table(_parsed(pages), "parsed-pages")
-    # Written, so that Spark knows its size: a small one is broadcast and the texts stay where they are.
-    slots = written_table(article_slots(parsed), "article-slots")
-    found = parsed.join(slots, "host", "left")
-
-    def in_slot(block):
-        return (block["path"] == F.col("slot")) | F.startswith(block["path"], F.concat("slot", F.lit("/")))
-
-    has_slot = F.coalesce(F.exists("containers", lambda c: c["path"] == F.col("slot")), F.lit(False))
-    kept = F.when(has_slot, F.filter("blocks", in_slot)).otherwise(F.col("blocks"))
-    return found.select("page_id", "url", kept.alias("kept")).select("page_id", "url", F.array_join("kept.text", " ").alias("text"))
+    return _parsed(pages).select("page_id", "url", F.array_join("blocks", " ").alias("text"))
