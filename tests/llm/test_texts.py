@@ -195,3 +195,15 @@ def test_articles_keep_all_their_parts(spark):
                 (f"<div>Intro #</div><div id='body'><table>{rows}</table></div>", f"Intro # {tabled}"))]
     for html, text in made:
         assert articles(spark, *[html.replace("#", str(n)) for n in range(4)]) == [text.replace("#", str(n)) for n in range(4)]
+
+
+def test_a_word_or_a_form_around_the_article_does_not_silence_it(spark):
+    story = "<h1>The river</h1><p>It rose in spring and fell in autumn, as it does in most years.</p>"
+    text = "The river It rose in spring and fell in autumn, as it does in most years."
+    notice = "<div class='cookie-notice'>We use cookies</div><form><p>Search here</p></form>"
+    found = articles(spark, *[f"<body>{start}{notice}{story}{end}</body>" for start, end in (
+        ("<div class='page no-sidebar'>", "</div>"), ("<article class='post category-social'>", "</article>"),
+        ("<form id='page'>", "</form>"), ("<div class='with-menu'><form><main role='search'>", "</main></form></div>"))])
+    assert found == [text] * 4
+    thread = "".join(f"<article class='comment'><p>Comment {k} says a lot about the river.</p></article>" for k in range(3))
+    assert articles(spark, f"<article>{story}</article><div id='comments'>{thread}</div>") == [text]

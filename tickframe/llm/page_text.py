@@ -18,12 +18,16 @@ INLINE = frozenset(
 CONTAINERS = frozenset("body article aside div footer form header main nav section table ul ol dl fieldset figure".split())
 # Elements whose text is never part of an article.
 SILENT = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg math dialog menu".split())
+    "head title script style noscript template nav footer aside button select textarea iframe object svg math dialog menu".split())
 # Words in a class, id or role that mark a part as not the article.
 OUTSIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "consent disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# A container with such a word, or a form, may still be what the article lies in: always with the first share of
+# the page's running text, and with the second if it is or holds one of these elements.
+WRAPS_ALONE, WRAPS_WITH_SIGN = 0.9, 0.5
+ARTICLE_SIGNS = frozenset("article main h1".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _WORD = re.compile(r"[a-z]+")
 
@@ -33,28 +37,43 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, whether the text here may belong to an article
+        # Tag, whether the text here may belong to an article, and the doubtful containers around it.
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.found: list[tuple[str, tuple[int, ...]]] = []
+        self.signs: list[bool] = []  # by doubtful container: whether it is or holds an article's element
         self.blocks: list[str] = []
         self.text: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text and (not self.open or self.open[-1][1]):
-            self.blocks.append(text)
+        _, inside, doubts = self.open[-1] if self.open else ("", True, ())
+        if text and inside:
+            self.found.append((text, doubts))
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             return
         self._end_block()
+        _, inside, doubts = self.open[-1] if self.open else ("", True, ())
         if tag in VOID or tag not in CONTAINERS and tag not in SILENT:
+            if tag in ARTICLE_SIGNS:
+                self._sign(doubts)
             return
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        inside = not self.open or self.open[-1][1]
-        in_article = any(t in ("article", "main") for t, _ in self.open)
-        silent = tag in SILENT or tag == "header" and not in_article or (
-            tag != "body" and not OUTSIDE.isdisjoint(_WORD.findall(named)))
-        self.open.append((tag, inside and not silent))
+        in_article = any(t in ("article", "main") for t, _, _ in self.open)
+        silent = tag in SILENT or tag == "header" and not in_article
+        doubtful = tag == "form" or tag != "body" and not OUTSIDE.isdisjoint(_WORD.findall(named))
+        if tag in ARTICLE_SIGNS and not doubtful:
+            self._sign(doubts)
+        if doubtful and inside and not silent:
+            doubts = (*doubts, len(self.signs))
+            self.signs.append(tag in ARTICLE_SIGNS)
+        self.open.append((tag, inside and not silent, doubts))
+
+    def _sign(self, doubts: tuple[int, ...]) -> None:
+        for k in doubts:
+            self.signs[k] = True
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -71,6 +90,13 @@ class _Page(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        chars = [0] * len(self.signs)
+        for text, doubts in self.found:
+            for k in doubts:
+                chars[k] += len(text)
+        total = sum(len(text) for text, _ in self.found)
+        wraps = [n >= (WRAPS_WITH_SIGN if sign else WRAPS_ALONE) * total for n, sign in zip(chars, self.signs)]
+        self.blocks = [text for text, doubts in self.found if all(wraps[k] for k in doubts)]
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
