@@ -207,3 +207,11 @@ def test_a_word_or_a_form_around_the_article_does_not_silence_it(spark):
     assert found == [text] * 4
     thread = "".join(f"<article class='comment'><p>Comment {k} says a lot about the river.</p></article>" for k in range(3))
     assert articles(spark, f"<article>{story}</article><div id='comments'>{thread}</div>") == [text]
+
+
+def test_text_on_every_page_of_a_host_is_left_out(spark):
+    bodies = [f"<div><p>Your daily paper</p><h1>Title {k}</h1><div><p>Story {k}</p><p>Write to us</p></div></div>" for k in range(5)]
+    assert articles(spark, *bodies) == [f"Title {k} Story {k}" for k in range(5)]
+    # Two pages don't show a template, and copies of one page are no template.
+    assert articles(spark, *bodies[:2]) == [f"Your daily paper Title {k} Story {k} Write to us" for k in range(2)]
+    assert articles(spark, *bodies[:1] * 4) == ["Your daily paper Title 0 Story 0 Write to us"] * 4

@@ -1,4 +1,9 @@
-"""Main text of web pages: all text outside menus, notices and the like."""
+"""Main text of web pages, without the text of each host's page template.
+
+Pages of one host come from one template. Text that is on practically all of
+them belongs to it; the article is what else a page says, outside menus,
+notices and the like.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.session import written_table
+
 # Elements that run within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small "
@@ -100,7 +107,7 @@ class _Page(HTMLParser):
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """page_id, url and the text blocks of each page."""
+    """page_id, url, host and the text blocks of each page."""
     schema = T.StructType([
         T.StructField("page_id", pages.schema["page_id"].dataType), T.StructField("url", T.StringType()),
         T.StructField("blocks", T.ArrayType(T.StringType()))])
@@ -118,13 +125,36 @@ def _parsed(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(blocks, pa.list_(pa.string()))], ["page_id", "url", "blocks"])
 
-    return pages.select("page_id", "url", "html").mapInArrow(parse, schema)
+    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
+    return pages.select("page_id", "url", "html").mapInArrow(parse, schema).withColumn("host", host)
+
+
+def template_texts(parsed: DataFrame, support: float = 0.95, least_pages: int = 3) -> DataFrame:
+    """(host, template): hashes of the text blocks that each host's pages have in common.
+
+    Such a block is on at least ``support`` of the host's pages with text, and
+    on ``least_pages``. Pages without a host have no template.
+    """
+    with_text = parsed.where("host <> '' AND size(blocks) > 0")
+    blocks = F.array_distinct(F.transform("blocks", lambda b: F.xxhash64(b)))
+    common = with_text.select("host", F.explode(blocks).alias("block")).groupBy("host", "block").agg(
+        F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    totals = with_text.groupBy("host").agg(F.count("*").alias("all_pages"))
+    return common.join(totals, "host").where(F.col("pages") >= support * F.col("all_pages")).groupBy("host").agg(
+        F.collect_list("block").alias("template"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url and ``text``: the article of each page, blocks in page order joined by one space.
 
     All text outside menus, notices and the like belongs to it, in whatever
-    containers it lies; null and empty pages give an empty text.
+    containers it lies, except for what the host's template says on every
+    page. A page that says nothing else keeps that: it is one of several copies.
+    Null and empty pages give an empty text.
     """
-    return _parsed(pages).select("page_id", "url", F.array_join("blocks", " ").alias("text"))
+    parsed = written_table(_parsed(pages), "parsed-pages")
+    # Written, so that Spark knows its size: a small one is broadcast and the texts stay where they are.
+    templates = written_table(template_texts(parsed), "template-texts")
+    own = F.filter("blocks", lambda b: ~F.array_contains("template", F.xxhash64(b)))
+    kept = F.when(F.size(own) > 0, own).otherwise(F.col("blocks"))
+    return parsed.join(templates, "host", "left").select("page_id", "url", F.array_join(kept, " ").alias("text"))
