@@ -28,20 +28,40 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
+    rows = _keyed(docs)
     folder = scratch_dir(spark, "digest_index")
-    index = exact_dedup.open_index(spark, os.path.basename(folder).replace("-", "_"), folder)
-    return _without(docs, exact_dedup.deduplicate(docs, index))
+    index = exact_dedup.open_index(spark, os.path.basename(folder).replace("-", "_"), folder, _key_type(rows))
+    return _without(rows, exact_dedup.deduplicate(_to_judge(rows), index, id_col="key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word shingles."""
-    return _without(docs, near_dedup.near_duplicates(docs))
+    rows = _keyed(docs)
+    return _without(rows, near_dedup.near_duplicates(_to_judge(rows), id_col="key"))
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    # Written, so that Spark knows its size: a short list of ids is broadcast.
-    dropped = written_table(judged.where("NOT kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``document`` (a row of ``docs``) and its own number ``row``: ids may be null or repeated.
+
+    Written, so that a row has the same number whenever it is read.
+    """
+    return written_table(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
+
+
+def _to_judge(rows: DataFrame) -> DataFrame:
+    """``key`` and ``text``. Keys sort by document id, null last, so that of equal rows the one with the smallest id stays."""
+    doc_id = F.col("document.doc_id")
+    return rows.select(F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), "row").alias("key"), F.col("document.text").alias("text"))
+
+
+def _key_type(rows: DataFrame) -> str:
+    return _to_judge(rows).schema["key"].dataType.simpleString()
+
+
+def _without(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    # Written, so that Spark knows its size: a short list of rows is broadcast.
+    dropped = written_table(judged.where("NOT kept").select("key.row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

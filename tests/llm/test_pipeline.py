@@ -22,3 +22,12 @@ def test_pipeline_keeps_one_of_each_text(spark, small_dir, documents):
     kept = {r.doc_id for r in out.select("doc_id").distinct().collect()}
     assert kept and len({texts[d] for d in kept}) == len(kept)
     assert out.where("NOT round_trip").count() == 0
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_copies_go_row_by_row_whatever_their_ids(spark, small_dir, stage):
+    river, town, field = (f"{name} lies far behind the old mill and its long wall" for name in ("The river", "A town", "One field"))
+    rows = [(None, river), (None, river), (1, town), (1, town), (2, town), (2, field), (None, field), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted(map(tuple, stage(spark, docs, small_dir).collect()), key=str)
+    assert kept == sorted([(None, river), (1, town), (2, field), (3, None)], key=str)
