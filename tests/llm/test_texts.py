@@ -41,6 +41,17 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert {r.lang_pred for r in language_id.identify(odd_docs, language_id.learn(no_docs)).collect()} == {"und"}
 
 
+def test_only_letters_count_and_all_of_them(spark, documents):
+    learned = language_id.learn(documents)
+    texts = ["a 1 2", "\U0001F30A\U0001F600", "1 2 3", "\U00020000", "1 2 b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for parts in (1, len(texts)):
+        found = {r.doc_id for r in language_id.identify(docs.repartition(parts, "doc_id"), learned).collect() if r.lang_pred == "und"}
+        assert found == {1, 2}
+    for text in ("a", "1 a", "a 1"):
+        assert len(language_id._trigrams([text])[0]) == 1
+
+
 @pytest.fixture(scope="module")
 def model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)

@@ -9,6 +9,7 @@ language in it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,17 +22,18 @@ BUCKETS = 1 << 17
 UNDETERMINED = "und"
 CHARS_AT_ONCE = 1_000_000
 _ROUNDS = 12
-_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_LETTER = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
 
 
 def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(text number, trigram bucket) of each trigram with a letter in its middle."""
-    points = np.frombuffer("  ".join(texts).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    # Spaces at both ends, so that the first and the last character are the middle of a trigram too.
+    points = np.frombuffer(f" {'  '.join(texts)} ".lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     # Lower case may be longer than the text it comes from, so measure it.
     ends = np.cumsum([len(t.lower()) + 2 for t in texts])
-    letter = np.where(points < (1 << 16), _LETTER[np.minimum(points, (1 << 16) - 1)], True)
+    letter = _LETTER[points]
     points = np.where(letter, points, 32)
-    middle = np.flatnonzero(letter[1:-1]) + 1 if len(points) > 2 else np.zeros(0, np.int64)
+    middle = np.flatnonzero(letter)
     mixed = (points[middle - 1] * np.uint32(0x9E3779B1)) ^ (points[middle] * np.uint32(0x85EBCA77))
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0xC2B2AE3D) + points[middle + 1] * np.uint32(0x27D4EB2F)
     mixed = (mixed ^ (mixed >> np.uint32(13))) * np.uint32(0x165667B1)
