@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import (
     chat,
+    embedding_dedup,
     exact_dedup,
     language_id,
     mixing,
@@ -19,11 +20,14 @@ from tickframe.llm import (
     quality_rules,
     repeated_passages,
     text_stats,
+    token_alignment,
+    whitening,
 )
 from tickframe.session import scratch_dir, written_table
 
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +118,23 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages.remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document line up; both models lie in TOKENIZER_DIR."""
+    models = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_texts(_table(spark, data_dir, "documents"),
+                                        os.path.join(models, BYTE_LEVEL_TOKENIZER), os.path.join(models, PIECE_MODEL))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings differ most, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), n_components=8, steps=1024, offset=100_000)
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with the others of its label at a cosine of 0.93 or more."""
+    return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"), threshold=0.93)
