@@ -12,7 +12,7 @@ from tickframe.llm import queries, token_alignment
 
 # Made-up texts: white space of all kinds, characters of several bytes, strings of special tokens, and the mark itself.
 ODD_TEXTS = [
-    None, "", " ", "   ", "\n", "x", "x ", " x  ", "a\n b\n\n  c \t d", "東京 \U0001F30A\U0001F30A é é x  y", "▁a", "q ▁ r",
+    None, "", " ", "   ", "\n", "x", "x ", " x  ", "a\n b\n\n  c \t d", "東京 \U0001F30A\U0001F30A é é x  y", "▁a", "q ▁ r", "▁▁",
     "<0x41> <s> <|endoftext|> </s>", "x" * 3000, "\x00 a\x01 b", "\x85 c", "a\x1c  d", "a​  d", "̀ ́", "﻿  a",
     " 　 z", "12 345  ,,, \'s \"it\'s  we\'ll", "tab\t\tx  \t y", "word " * 2000,
 ]
@@ -103,5 +103,4 @@ def test_clashing_names_and_no_rows(spark, odd_docs, no_docs):
 def test_ends_inside_characters(spans, decoded, ends):
     import numpy as np
 
-    begin, end = np.array(spans).T
-    assert token_alignment.token_ends(begin.copy(), end.copy(), np.array(decoded)).tolist() == ends
+    assert token_alignment.token_ends(np.array(spans), np.array(decoded)).tolist() == ends

@@ -15,10 +15,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tickframe.session import written_table
+
 MARK = "▁"
 WORDS_KEPT = 300_000
 CHARS_KEPT = 30_000_000
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 200
 # A word starts at a space after a character that no tokenizer counts as white space; a last space stands with its word.
 _SOLID = "[^\\s\\x00-\\x20\\x7f-\\xa0᠎ -⁯　﻿]"
+_SOLID_CHAR = re.compile(_SOLID)
 WORDS = re.compile(f" (?:[^ ]+|(?<!{_SOLID}) | \\Z)*")
+ROWS_AT_ONCE = 1000
+MARKS = ",|;"
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -44,12 +49,13 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def token_ends(begin: np.ndarray, end: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+def token_ends(spans: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
     """The byte at which each token ends, from byte spans that don't divide a character.
 
     A token that shares its span with the next one, or has an empty span, ends
     inside a character: its own bytes lead there from the last end before it.
     """
+    begin, end = spans.T
     inside = begin == end
     inside[:-1] |= begin[1:] < end[:-1]
     so_far = np.cumsum(n_bytes)
@@ -82,35 +88,50 @@ class Aligner:
         self.a_sizes[list(self.a_bytes)] = [len(x) for x in self.a_bytes.values()]
         self.b_sizes = np.array([len(x) for x in self.b_bytes])
 
-    def align(self, words: list[str]) -> Alignment:
-        """Align ``words``, each of which starts with a space."""
-        pieces = self.b.encode([word[1:] for word in words], return_type="proto", num_threads=1)
-        found = self.a.encode_batch(words, add_special_tokens=False)
-        a_ids, b_ids = [x.ids for x in found], [[piece.id for piece in x.pieces] for x in pieces]
-        given_back = [b"".join(map(self.a_bytes.get, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == word.encode()
-                      for word, a, b in zip(words, a_ids, b_ids)]
-
-        def whole(values: list) -> list:
-            return [x for x, kept in zip(values, given_back) if kept]
-
-        text = "".join(whole(words))
-        code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    def align(self, words: list[str], at_once: int = WORDS_AT_ONCE) -> Alignment:
+        """Align ``words``, each of which starts with a space.
+
+        Runs of words are encoded as one text, since no token crosses from one
+        to the next. Words of a run that isn't given back are aligned alone.
+        """
+        runs, start = [], 0
+        for k, word in enumerate(words, 1):
+            # White space at a word's end would join that of the next.
+            if k - start == at_once or k == len(words) or not _SOLID_CHAR.match(word[-1]):
+                runs.append(slice(start, k))
+                start = k
+        texts = ["".join(words[run]) for run in runs]
+        a_found = self.a.encode_batch(texts, add_special_tokens=False)
+        b_found = self.b.encode([text[1:] for text in texts], return_type="proto", num_threads=1)
+        a, n_a = _flat([found.ids for found in a_found])
+        b_tokens = np.array([(x.id, x.begin, x.end) for found in b_found for x in found.pieces], np.int64).reshape(-1, 3)
+        b, n_b = b_tokens[:, 0], np.array([len(found.pieces) for found in b_found], np.int64)
+
+        raw = [text.encode() for text in texts]
+        a_parts, b_parts = (iter(map(known.__getitem__, ids.tolist()))
+                            for known, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        whole = np.array([b"".join(islice(a_parts, i)) == text and b"".join(islice(b_parts, j)) == text
+                          for text, i, j in zip(raw, n_a.tolist(), n_b.tolist())], bool)
+        if not whole.all() and at_once > 1:
+            return Alignment.joined([self.align(words[run], at_once if kept else 1) for run, kept in _spans(runs, whole)])
+        if not whole.all():
+            found = self.align([word for word, kept in zip(words, whole) if kept], 1)
+            counts = np.zeros((3, len(words)), np.int64)
+            counts[:, whole] = found.n_a, found.n_b, found.n_links
+            return Alignment(whole, *counts, found.a, found.b, found.a_last, found.b_last)
+
+        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         byte_at = np.concatenate([[0], np.cumsum(1 + (code_points > 0x7F) + (code_points > 0x7FF) + (code_points > 0xFFFF))])
-        n_chars = np.array([len(word) for word in whole(words)], np.int64)
-        first_char = np.cumsum(n_chars) - n_chars
-        a, n_a = _flat(whole(a_ids))
-        b, n_b = _flat(whole(b_ids))
-        spans = np.array([span for x in whole(found) for span in x.offsets], np.int64).reshape(-1, 2)
+        first_char = _starts(np.array([len(text) for text in texts], np.int64))
+        spans = np.array([span for found in a_found for span in found.offsets], np.int64).reshape(-1, 2)
         spans = byte_at[spans + np.repeat(first_char, n_a)[:, None]]
-        a_ends = token_ends(spans[:, 0], spans[:, 1], self.a_sizes[a])
-        # The pieces' spans don't count the space that leads a word.
-        spans = np.array([(x.begin, x.end) for y in whole(pieces) for x in y.pieces], np.int64).reshape(-1, 2)
-        spans += np.repeat(byte_at[first_char] + 1, n_b)[:, None]
-        b_ends = token_ends(spans[:, 0], spans[:, 1], self.b_sizes[b])
-        ends, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        counts = np.zeros((3, len(words)), np.int64)
-        counts[:, given_back] = n_a, n_b, np.diff(np.searchsorted(ends, byte_at[np.append(first_char, len(text))], "right"))
-        return Alignment(np.array(given_back, bool), *counts, a, b, a_last, b_last)
+        a_ends = token_ends(spans, self.a_sizes[a])
+        # The pieces' spans don't count the space that leads a text.
+        b_ends = token_ends(b_tokens[:, 1:] + np.repeat(byte_at[first_char] + 1, n_b)[:, None], self.b_sizes[b])
+        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        word_ends = byte_at[np.cumsum([len(word) for word in words], dtype=np.int64)]
+        counts = [np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0) for ends in (a_ends, b_ends, a_ends[a_last])]
+        return Alignment(np.ones(len(words), bool), *counts, a, b, a_last, b_last)
 
 
 @dataclass
@@ -130,19 +151,14 @@ class Alignment:
     a_last: np.ndarray
     b_last: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """The linked ids as one number each."""
-        return self.a[self.a_last] << 32 | self.b[self.b_last]
-
-    def groups(self) -> list[str]:
-        """Each word's ids between common ends, as ``a1,a2|b1;a3|b2``."""
-        a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
-        parts, i, j = [], 0, 0
-        for i2, j2 in zip((self.a_last + 1).tolist(), (self.b_last + 1).tolist()):
-            parts.append(f"{','.join(a[i:i2])}|{','.join(b[j:j2])}")
-            i, j = i2, j2
-        ends = np.cumsum(self.n_links).tolist()
-        return [";".join(parts[begin:end]) for begin, end in zip([0, *ends], ends)]
+    @staticmethod
+    def joined(parts: list[Alignment]) -> Alignment:
+        """The alignments of several lists of words as one."""
+        a_before, b_before = (_starts(np.array([len(ids) for ids in kind])) for kind in zip(*((x.a, x.b) for x in parts)))
+        return Alignment(
+            *(np.concatenate([getattr(x, name) for x in parts]) for name in ("whole", "n_a", "n_b", "n_links", "a", "b")),
+            np.concatenate([x.a_last + k for x, k in zip(parts, a_before)]),
+            np.concatenate([x.b_last + k for x, k in zip(parts, b_before)]))
 
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,38 +166,89 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.int64), np.array([len(x) for x in lists], np.int64)
 
 
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where runs of the given sizes start."""
+    return np.cumsum(sizes) - sizes
+
+
+def _spans(runs: list[slice], whole: np.ndarray) -> Iterator[tuple[slice, bool]]:
+    """Neighbouring runs that are all whole, or all not, as one run each."""
+    for kept, group in groupby(range(len(runs)), whole.__getitem__):
+        numbers = list(group)
+        yield slice(runs[numbers[0]].start, runs[numbers[-1]].stop), bool(kept)
+
+
+def _members(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all members of runs that start and reach as given."""
+    return np.repeat(starts - _starts(sizes), sizes) + np.arange(sizes.sum())
+
+
 class _Words:
-    """Hands each distinct word to ``learn`` once, and forgets all of them when they outgrow their bound."""
+    """The aligned words of one task, all forgotten when they outgrow their bound."""
+
+    def __init__(self, aligner: Aligner):
+        self.aligner = aligner
+        self.forget()
 
-    def __init__(self, learn: Callable[[list[str]], None], forget: Callable[[], None]):
-        self.learn, self.forget = learn, forget
+    def forget(self) -> None:
         self.row: dict[str, int] = {}
         self.chars = 0
+        self.known = self.aligner.align([])
 
     def rows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The words of all texts as row numbers in the order learned, and how many each text has."""
+        """The words of all texts as row numbers in ``known``, and how many each text has."""
         cut = [WORDS.findall(" " + text) if text else [] for text in texts]
         distinct = set().union(*cut)
-        new = distinct - self.row.keys()
-        if self.row and (len(self.row) + len(new) > WORDS_KEPT or self.chars > CHARS_KEPT):
+        if len(self.row) + len(distinct) > WORDS_KEPT or self.chars > CHARS_KEPT:
             self.forget()
-            self.row, self.chars, new = {}, 0, distinct
+        new = sorted(distinct - self.row.keys())
         if new:
-            words = sorted(new)
-            self.learn(words)
-            self.row.update(zip(words, range(len(self.row), len(self.row) + len(words))))
-            self.chars += sum(map(len, words))
+            self.known = Alignment.joined([self.known, self.aligner.align(new)])
+            self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
+            self.chars += sum(map(len, new))
         n_words = np.array([len(words) for words in cut], np.int64)
         return np.fromiter(map(self.row.__getitem__, chain.from_iterable(cut)), np.int64, n_words.sum()), n_words
 
+    def aligned(self, texts: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Each text's ids of both kinds and how many of them its groups hold, as values and sizes of lists."""
+        rows, n_words = self.rows(texts)
+        known, text_of = self.known, np.repeat(np.arange(len(texts)), n_words)
+        broken = np.bincount(text_of[~known.whole[rows]], minlength=len(texts)) > 0
+        rows, text_of = rows[~broken[text_of]], text_of[~broken[text_of]]
+        groups = _members(_starts(known.n_links)[rows], known.n_links[rows])
+        found = {}
+        for name, ids, n, last in (("a", known.a, known.n_a, known.a_last), ("b", known.b, known.n_b, known.b_last)):
+            found[name] = ids[_members(_starts(n)[rows], n[rows])], _per_text(text_of, n[rows], len(texts))
+            found[f"{name}_sizes"] = np.diff(last, prepend=-1)[groups], _per_text(text_of, known.n_links[rows], len(texts))
+        return found
+
+
+def _per_text(text_of: np.ndarray, n: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.bincount(text_of, n, n_texts).astype(np.int64)
+
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums over consecutive runs of rows of the given sizes."""
-    so_far = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0)])
-    ends = np.cumsum(sizes)
+    """Sums over consecutive runs of values of the given sizes."""
+    so_far, ends = np.concatenate([[0], np.cumsum(values)]), np.cumsum(sizes)
     return so_far[ends] - so_far[ends - sizes]
 
 
+def _int_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int32()))
+
+
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists, and the lists' sizes."""
+    return column.flatten().to_numpy().astype(np.int64), np.diff(column.offsets.to_numpy()).astype(np.int64)
+
+
+def _linked(batch: pa.RecordBatch) -> np.ndarray:
+    """The last ids of every group as one number: the tokens that end together."""
+    a, b = (ids[np.cumsum(sizes) - 1] for ids, sizes in (
+        (_lists(batch[name])[0], _lists(batch[f"{name}_sizes"])[0]) for name in ("a", "b")))
+    return a << 32 | b
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Batches cut so that a portion's texts stay near ``CHARS_AT_ONCE``, each with its texts."""
     for batch in batches:
@@ -197,97 +264,83 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
             yield batch.slice(start, len(texts)), texts
 
 
-def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, ``groups`` and the counts of tokens, groups and links of every document.
+def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id and, for every document, the ids of both tokenizers cut into groups.
 
     The byte-level tokenizer encodes a space and the text; the SentencePiece
-    model puts that space there itself. ``groups`` reads ``a1,a2|b1;a3|b2``: the
-    ids of both between the bytes where both end a token. ``n_best`` counts
-    the links whose pair is the commonest of its second id in all of ``docs``,
-    and ``count_sum`` adds up how often each link's pair is linked there.
-    A text that is null, empty, or that either tokenizer can't give back has
-    no tokens: empty ``groups`` and zeros. Every row is aligned by itself,
-    repeated and null ids included. Both files are read on the driver and sent
-    along. ``docs`` is read twice, so write it first if it is costly.
+    model puts that space there itself. ``a`` and ``b`` hold their ids. A group
+    reaches from one byte where both end a token to the next; ``a_sizes`` and
+    ``b_sizes`` say how many ids of each kind it has. All are empty if the text is null,
+    empty, or one that either tokenizer can't give back. Both files are read on
+    the driver and sent along.
     """
     with open(byte_level_file, encoding="utf-8") as file:
         byte_level = file.read()
     with open(piece_file, "rb") as file:
         pieces = file.read()
-    texts = docs.select(id_col, text_col)
+    names = ["a", "a_sizes", "b", "b_sizes"]
+    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)]
+                          + [T.StructField(name, T.ArrayType(T.IntegerType())) for name in names])
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _Words(Aligner(byte_level, pieces))
+        for batch, texts in _portions(batches):
+            found = words.aligned(texts)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(_int_lists(*found[name]) for name in names)],
+                                             [id_col, *names])
+
+    return docs.select(id_col, text_col).mapInArrow(align, schema)
+
+
+def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id, ``groups`` and the counts of tokens, groups and links of every document.
+
+    ``groups`` reads ``a1,a2|b1;a3|b2``: the ids of both tokenizers between the
+    bytes where both end a token. ``n_best`` counts the links whose pair of ids
+    is the commonest of its second id in all of ``docs``, and ``count_sum``
+    adds up how often each link's pair is linked there. A text without tokens (see
+    ``align_tokens``) has empty ``groups`` and zeros. Every row is aligned by
+    itself, repeated and null ids included.
+    """
+    tokens = written_table(align_tokens(docs, byte_level_file, piece_file, id_col, text_col), "aligned-tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level, pieces)
-        learned: list[tuple[Alignment, np.ndarray]] = []  # with how often each word occurs
-        found: Counter[int] = Counter()
-
-        def learn(words: list[str]) -> None:
-            learned.append((aligner.align(words), np.zeros(len(words), np.int64)))
-
-        def add_up() -> None:
-            for words, times in learned:
-                linked, at = np.unique(words.pairs(), return_inverse=True)
-                sums = np.zeros(len(linked), np.int64)
-                np.add.at(sums, at, np.repeat(times, words.n_links))
-                found.update(dict(zip(linked.tolist(), sums.tolist())))
-            learned.clear()
-
-        known = _Words(learn, add_up)
-        for _, portion in _portions(batches):
-            rows, n_words = known.rows(portion)
-            broken = ~np.concatenate([words.whole for words, _ in learned])[rows] if learned else rows
-            kept = np.repeat(_sums(broken.astype(np.int64), n_words) == 0, n_words)
-            times, start = np.bincount(rows[kept], minlength=len(known.row)), 0
-            for _, so_far in learned:
-                so_far += times[start:start + len(so_far)]
-                start += len(so_far)
-        add_up()
-        linked = [(pair, n) for pair, n in found.items() if n]
-        yield pa.RecordBatch.from_arrays([pa.array([pair for pair, _ in linked], pa.int64()),
-                                          pa.array([n for _, n in linked], pa.int64())], ["pair", "n"])
-
-    per_pair = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+        for batch in batches:
+            pairs, n = np.unique(_linked(batch), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    per_pair = tokens.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     of_b = Window.partitionBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
     # At most one row per ending that the two vocabularies have in common.
     known = per_pair.withColumn("best", F.col("n") == F.max("n").over(of_b)).toPandas().sort_values("pair")
-    # The last entry answers for pairs that occur only in texts without tokens.
-    pairs = [np.append(known[name].to_numpy(np.int64), last)
-             for name, last in (("pair", np.iinfo(np.int64).max), ("n", 0), ("best", 0))]
-
-    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("groups", T.StringType())]
+    codes, times, is_best = (known[name].to_numpy(np.int64) for name in ("pair", "n", "best"))
+    schema = T.StructType([tokens.schema[id_col], T.StructField("groups", T.StringType())]
                           + [T.StructField(name, T.LongType()) for name in COUNTS])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level, pieces)
-        codes, times, is_best = pairs
-        groups: list[str] = []
-        counts: list[np.ndarray] = []  # per word: broken, then COUNTS
-
-        def learn(words: list[str]) -> None:
-            found = aligner.align(words)
-            at = np.searchsorted(codes, found.pairs())
-            groups.extend(found.groups())
-            counts.append(np.column_stack([
-                ~found.whole, found.n_a, found.n_b, found.n_links, found.n_links,
-                _sums(is_best[at], found.n_links), _sums(times[at], found.n_links)]))
-
-        def forget() -> None:
-            groups.clear()
-            counts.clear()
-
-        known = _Words(learn, forget)
-        for batch, portion in _portions(batches):
-            rows, n_words = known.rows(portion)
-            if len(counts) > 1:
-                counts[:] = [np.concatenate(counts)]
-            sums = _sums(counts[0][rows], n_words) if counts else np.zeros((len(portion), len(COUNTS) + 1), np.int64)
-            sums[sums[:, 0] > 0, 1:] = 0
-            parts, ends = [groups[k] for k in rows.tolist()], np.cumsum(n_words).tolist()
-            joined = ["" if broken else ";".join(parts[begin:end])
-                      for broken, begin, end in zip(sums[:, 0].tolist(), [0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(joined, pa.string()), *(pa.array(column) for column in sums[:, 1:].T)],
-                [id_col, "groups", *COUNTS])
-
-    return texts.mapInArrow(describe, schema)
+        # Every id as text, followed by each of the marks that can stand after it.
+        written = [f"{k}{mark}" for k in range(1 << 16) for mark in MARKS]
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                (a, n_a), (b, n_b) = _lists(batch["a"]), _lists(batch["b"])
+                (a_sizes, n_groups), (b_sizes, _) = _lists(batch["a_sizes"]), _lists(batch["b_sizes"])
+                at = np.searchsorted(codes, _linked(batch))
+                marked = np.zeros(len(a) + len(b), np.int64)
+                a_at = np.arange(len(a)) + np.repeat(_starts(b_sizes), a_sizes)
+                b_at = np.arange(len(b)) + np.repeat(np.cumsum(a_sizes), b_sizes)
+                marked[a_at], marked[b_at] = a * len(MARKS), b * len(MARKS)
+                marked[a_at[np.cumsum(a_sizes) - 1]] += MARKS.index("|")
+                marked[b_at[np.cumsum(b_sizes) - 1]] += MARKS.index(";")
+                while len(written) <= marked.max(initial=0):
+                    written.extend(f"{len(written) // len(MARKS)}{mark}" for mark in MARKS)
+                parts = iter(map(written.__getitem__, marked.tolist()))
+                groups = ["".join(islice(parts, n))[:-1] for n in (n_a + n_b).tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(groups, pa.string()), *(pa.array(column) for column in (
+                        n_a, n_b, n_groups, n_groups, _sums(is_best[at], n_groups), _sums(times[at], n_groups)))],
+                    [id_col, "groups", *COUNTS])
+
+    return tokens.mapInArrow(describe, schema)
