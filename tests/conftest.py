@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["quote_ticks", "feed_responses", "flow_predictions"]
+TABLES = ["quote_ticks", "feed_responses", "flow_predictions", "desk_orders", "trades"]
 
 
 def data_root() -> str:

@@ -54,8 +54,9 @@ def strict_timestamp(c: str | Column) -> Column:
 
 
 def strict_decimal(c: str | Column) -> Column:
-    """Parse a plain decimal (optional sign, digits, optional point and digits)."""
-    return _matched(_col(c), STRICT_DECIMAL_PATTERN).cast("double")
+    """Parse a plain decimal (optional sign, digits, optional point and digits) that a double can hold."""
+    value = _matched(_col(c), STRICT_DECIMAL_PATTERN).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def strict_int32(c: str | Column) -> Column:

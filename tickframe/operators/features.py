@@ -65,10 +65,14 @@ def default_shock_rows(seq: str = "seq", salt: str = "shock:", one_in: int = 10)
 
 
 def _scaled_cents(price: Column, factor_tenths: int) -> Column:
-    """``price`` rounded half-up to cents, times ``factor_tenths / 10``, rounded half-up to cents, exactly."""
-    cents = (F.round(price.cast("decimal(38,18)"), 2) * 100).cast("decimal(30,0)")
+    """``price`` rounded half-up to cents, times ``factor_tenths / 10``, rounded half-up to cents, exactly.
+
+    A double of 10^15 or more has no cents, so it is only multiplied.
+    """
+    has_cents = F.abs(price) < 1e15
+    cents = (F.round(F.when(has_cents, price).cast("decimal(38,18)"), 2) * 100).cast("decimal(30,0)")
     scaled = F.floor((cents * factor_tenths + 5) / 10).cast("decimal(30,0)")
-    return (scaled / 100).cast("double")
+    return F.when(has_cents, (scaled / 100).cast("double")).otherwise(price * factor_tenths / 10)
 
 
 def price_shock(

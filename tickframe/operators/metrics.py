@@ -16,6 +16,8 @@ from tickframe.operators.features import join_group_stats, spread
 
 EVENT_KEY = ["symbol", "market_event"]
 FLOW_KEY = ["symbol", "order_flow"]
+# Relative difference up to which two volatilities count as equal.
+SAME = 1e-9
 
 
 def weighted_bid(price: str = "bid_price", volume: str = "bid_volume"):
@@ -71,6 +73,11 @@ def order_flow_share(distribution: DataFrame, within: list[str] = ["symbol"]) ->
     return out.withColumn("share", F.col("count") / F.col("_total")).drop("_total")
 
 
+def above_threshold():
+    """Whether ``volatility`` exceeds ``threshold`` by more than rounding; a tick exactly on it doesn't."""
+    return F.col("volatility") > F.col("threshold") * (1 + SAME)
+
+
 def volatility_threshold(enriched: DataFrame, factor: float = 2.0, by: list[str] = ["symbol"]) -> DataFrame:
     """Per symbol: ``factor`` times the mean volatility (twice the population variance of the bid)."""
     return enriched.groupBy(*by).agg((F.lit(factor) * F.avg("volatility")).alias("threshold"))
@@ -80,23 +87,25 @@ def volatility_anomalies(enriched: DataFrame, factor: float = 2.0, by: list[str]
     """Ticks whose volatility is strictly above their symbol's threshold."""
     thresholds = volatility_threshold(enriched, factor, by)
     out = join_group_stats(enriched, thresholds, by)
-    return out.where(F.col("volatility") > F.col("threshold")).drop("threshold")
+    return out.where(above_threshold()).drop("threshold")
 
 
 def price_volatility_corr(enriched: DataFrame, x: str = "bid_price", y: str = "volatility",
                           by: list[str] = ["symbol"]) -> DataFrame:
     """Per symbol: Pearson correlation of ``x`` and ``y``.
 
-    Built from the regression sums so that a constant column or a single tick
-    gives NULL instead of a division error; clamped to [-1, 1] against
-    rounding.
+    NULL for a single tick or a constant column. A volatility that varies by
+    no more than the rounding of its symbol's mean counts as constant, as with
+    two different bids. Clamped to [-1, 1] against rounding.
     """
     sxy = F.regr_sxy(F.col(y), F.col(x))
     sxx = F.regr_sxx(F.col(y), F.col(x))
     syy = F.regr_syy(F.col(y), F.col(x))
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    r = F.when(sxx * syy > 0, r)
-    return enriched.groupBy(*by).agg(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("correlation"))
+    rounding = SAME * F.max(F.abs(y)) + 1e-14 * F.sqrt(F.max(F.abs(y))) * F.max(F.abs(x))
+    varies = (F.min(x) < F.max(x)) & (F.max(y) - F.min(y) > rounding) & (sxx > 0) & (syy > 0)
+    # Clamped only where there is a value, as least and greatest skip nulls.
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / (F.sqrt(sxx) * F.sqrt(syy))))
+    return enriched.groupBy(*by).agg(F.when(varies, r).alias("correlation"))
 
 
 def volatility_histogram(anomalies: DataFrame, bins: int = 50, by: list[str] = ["symbol"]) -> DataFrame:
@@ -129,7 +138,7 @@ def anomaly_share_by_event(enriched: DataFrame, factor: float = 2.0, by: list[st
     """Per symbol and event: ticks, volatility anomalies among them and their share."""
     thresholds = volatility_threshold(enriched, factor)
     flagged = join_group_stats(enriched, thresholds, ["symbol"])
-    is_anomaly = (F.col("volatility") > F.col("threshold")).cast("bigint")
+    is_anomaly = above_threshold().cast("bigint")
     out = flagged.groupBy(*by).agg(
         F.count(F.lit(1)).alias("ticks"),
         F.coalesce(F.sum(is_anomaly), F.lit(0)).alias("anomalies"),
@@ -204,11 +213,11 @@ def liquidity_profile(ticks: DataFrame) -> DataFrame:
     )
 
 
-def time_bucket(width: str = "1 minute"):
-    """Start of the ``width`` bucket holding the tick's own timestamp; each day's buckets start at midnight."""
-    midnight = F.to_date("timestamp").cast("timestamp_ntz")
+def time_bucket(width: str = "1 minute", ts: str = "timestamp"):
+    """Start of the ``width`` bucket holding the row's own time; each day's buckets start at midnight."""
+    midnight = F.to_date(ts).cast("timestamp_ntz")
     since = F.unix_micros(F.lit("1970-01-01 00:00:00Z").cast("timestamp") + F.expr(f"INTERVAL {width}"))
-    seconds = F.hour("timestamp") * 3600 + F.minute("timestamp") * 60 + F.second("timestamp")
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
     full = F.floor(seconds.cast("long") * 1_000_000 / since) * since
     return midnight + F.make_dt_interval(secs=(full / 1_000_000).cast("decimal(18,6)"))
 

@@ -221,7 +221,7 @@ VOLATILITY_ANOMALIES_SQL = "WITH " + ENRICHED_TICKS_SQL + """
 SELECT e.* FROM enriched_ticks e
 JOIN (SELECT symbol, 2 * avg(volatility) AS threshold FROM enriched_ticks GROUP BY symbol) t
   USING (symbol)
-WHERE e.volatility > t.threshold"""
+WHERE e.volatility > t.threshold * (1 + 1e-9)"""
 
 PRICE_VOLATILITY_CORR_SQL = "WITH " + ENRICHED_TICKS_SQL + """
 SELECT symbol,
@@ -241,7 +241,7 @@ anomalies AS (
   SELECT e.symbol, e.volatility FROM enriched_ticks e
   JOIN (SELECT symbol, 2 * avg(volatility) AS threshold FROM enriched_ticks GROUP BY symbol) t
     USING (symbol)
-  WHERE e.volatility > t.threshold
+  WHERE e.volatility > t.threshold * (1 + 1e-9)
 ),
 stats AS (
   SELECT symbol, min(volatility) AS lo0, max(volatility) AS hi0,
@@ -267,8 +267,8 @@ SELECT symbol, market_event, count(*) AS count FROM valid_ticks GROUP BY symbol,
 
 ANOMALY_SHARE_BY_EVENT_SQL = "WITH " + ENRICHED_TICKS_SQL + """
 SELECT e.symbol, e.market_event, count(*) AS ticks,
-       CAST(sum(CASE WHEN e.volatility > t.threshold THEN 1 ELSE 0 END) AS BIGINT) AS anomalies,
-       sum(CASE WHEN e.volatility > t.threshold THEN 1 ELSE 0 END) / count(*) AS share
+       CAST(sum(CASE WHEN e.volatility > t.threshold * (1 + 1e-9) THEN 1 ELSE 0 END) AS BIGINT) AS anomalies,
+       sum(CASE WHEN e.volatility > t.threshold * (1 + 1e-9) THEN 1 ELSE 0 END) / count(*) AS share
 FROM enriched_ticks e
 JOIN (SELECT symbol, 2 * avg(volatility) AS threshold FROM enriched_ticks GROUP BY symbol) t
   USING (symbol)
