@@ -20,6 +20,7 @@ from tickframe.plans import analytics as A
 from tickframe.plans import streams as S
 from tickframe.schema import TYPED_COLUMNS
 from tickframe.sources import payloads
+from tickframe.streaming import anomalies
 from tickframe.streaming import ticks as T
 
 
@@ -97,3 +98,13 @@ def test_payload_stream_equals_batch_load(spark, odd):
     assert sorted(got.collect()) == sorted(payloads.payload_rows(batch).collect())
     got_rejects = T.read_batches(spark, rejects, payloads.REJECT_COLUMNS)
     assert sorted(got_rejects.collect()) == sorted(payloads.payload_rejects(batch).collect())
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2]])
+def test_anomalies_do_not_depend_on_arrival(spark, odd, arrivals, order):
+    """In the second order, most ticks are read after later ones, which are then judged anew."""
+    def start(stream, out, checkpoint):
+        anomalies.track_anomalies(stream, out, checkpoint, ticks_per_block=5000)
+
+    out = _run_in_two_steps(spark, [arrivals[k] for k in order], start)
+    assert_same_rows(anomalies.read_anomalies(spark, out), odd, S.STREAM_VOLATILITY_ANOMALIES_SQL, rel=1e-7)

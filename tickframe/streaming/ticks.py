@@ -77,9 +77,15 @@ def _run(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``path/batch_id=N``, replacing an earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+    df.write.mode("overwrite").partitionBy(*by or []).parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+
+
+def run_batches(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Hand every micro-batch and its number to ``sink``."""
+    return _run(_start(stream.writeStream.foreachBatch(sink), checkpoint, available_now), available_now)
 
 
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -145,7 +151,7 @@ def type_ticks(stream: DataFrame, typed_path: str, quarantine_path: str, checkpo
 
 # --- running aggregates -----------------------------------------------------
 
-def _valid_stream(stream: DataFrame) -> DataFrame:
+def valid_stream(stream: DataFrame) -> DataFrame:
     """Valid, typed ticks of the stream, each seq once across batches and restarts.
 
     The streaming ``dropDuplicates`` on ``seq`` is a state-store operator,
@@ -178,7 +184,7 @@ def track_aggregate(name: str, stream: DataFrame, out_path: str, checkpoint: str
                     available_now: bool = True) -> StreamingQuery:
     """Keep the running aggregate ``name`` of the valid ticks current under ``out_path``."""
     _, aggregate = RUNNING_AGGREGATES[name]
-    return run_update_aggregate(aggregate(_valid_stream(stream)), out_path, checkpoint, available_now)
+    return run_update_aggregate(aggregate(valid_stream(stream)), out_path, checkpoint, available_now)
 
 
 def read_aggregate(spark: SparkSession, name: str, out_path: str, columns: list[str]) -> DataFrame:
