@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, islice
 
@@ -29,15 +29,16 @@ from pyspark.sql.window import Window
 from tickframe.session import written_table
 
 MARK = "▁"
-WORDS_KEPT = 300_000
+WORDS_KEPT = 250_000
+WORDS_ALIGNED = 10_000
 CHARS_KEPT = 30_000_000
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 WORDS_AT_ONCE = 200
 # A word starts at a space after a character that no tokenizer counts as white space; a last space stands with its word.
 _SOLID = "[^\\s\\x00-\\x20\\x7f-\\xa0᠎ -⁯　﻿]"
 _SOLID_CHAR = re.compile(_SOLID)
 WORDS = re.compile(f" (?:[^ ]+|(?<!{_SOLID}) | \\Z)*")
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 500
 MARKS = ",|;"
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -104,7 +105,7 @@ class Aligner:
         a_found = self.a.encode_batch(texts, add_special_tokens=False)
         b_found = self.b.encode([text[1:] for text in texts], return_type="proto", num_threads=1)
         a, n_a = _flat([found.ids for found in a_found])
-        b_tokens = np.array([(x.id, x.begin, x.end) for found in b_found for x in found.pieces], np.int64).reshape(-1, 3)
+        b_tokens = _table(((x.id, x.begin, x.end) for found in b_found for x in found.pieces), 3)
         b, n_b = b_tokens[:, 0], np.array([len(found.pieces) for found in b_found], np.int64)
 
         raw = [text.encode() for text in texts]
@@ -123,7 +124,7 @@ class Aligner:
         code_points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         byte_at = np.concatenate([[0], np.cumsum(1 + (code_points > 0x7F) + (code_points > 0x7FF) + (code_points > 0xFFFF))])
         first_char = _starts(np.array([len(text) for text in texts], np.int64))
-        spans = np.array([span for found in a_found for span in found.offsets], np.int64).reshape(-1, 2)
+        spans = _table(chain.from_iterable(found.offsets for found in a_found), 2)
         spans = byte_at[spans + np.repeat(first_char, n_a)[:, None]]
         a_ends = token_ends(spans, self.a_sizes[a])
         # The pieces' spans don't count the space that leads a text.
@@ -166,6 +167,10 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.int64), np.array([len(x) for x in lists], np.int64)
 
 
+def _table(rows: Iterable[tuple[int, ...]], width: int) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(rows), np.int64).reshape(-1, width)
+
+
 def _starts(sizes: np.ndarray) -> np.ndarray:
     """Where runs of the given sizes start."""
     return np.cumsum(sizes) - sizes
@@ -203,30 +208,28 @@ class _Words:
             self.forget()
         new = sorted(distinct - self.row.keys())
         if new:
-            self.known = Alignment.joined([self.known, self.aligner.align(new)])
+            # In parts, as the tokenizers' own results take much more room than what is kept.
+            parts = [self.aligner.align(new[start:start + WORDS_ALIGNED]) for start in range(0, len(new), WORDS_ALIGNED)]
+            self.known = Alignment.joined([self.known, *parts])
             self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
             self.chars += sum(map(len, new))
         n_words = np.array([len(words) for words in cut], np.int64)
         return np.fromiter(map(self.row.__getitem__, chain.from_iterable(cut)), np.int64, n_words.sum()), n_words
 
-    def aligned(self, texts: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """Each text's ids of both kinds and how many of them its groups hold, as values and sizes of lists."""
+    def aligned(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """All texts' ids of both kinds, the last of each group marked, and how many each text has."""
         rows, n_words = self.rows(texts)
         known, text_of = self.known, np.repeat(np.arange(len(texts)), n_words)
         broken = np.bincount(text_of[~known.whole[rows]], minlength=len(texts)) > 0
         rows, text_of = rows[~broken[text_of]], text_of[~broken[text_of]]
-        groups = _members(_starts(known.n_links)[rows], known.n_links[rows])
-        found = {}
-        for name, ids, n, last in (("a", known.a, known.n_a, known.a_last), ("b", known.b, known.n_b, known.b_last)):
-            found[name] = ids[_members(_starts(n)[rows], n[rows])], _per_text(text_of, n[rows], len(texts))
-            found[f"{name}_sizes"] = np.diff(last, prepend=-1)[groups], _per_text(text_of, known.n_links[rows], len(texts))
+        found = []
+        for ids, n, last in ((known.a, known.n_a, known.a_last), (known.b, known.n_b, known.b_last)):
+            marked = ids.copy()
+            marked[last] = ~ids[last]
+            found.append((marked[_members(_starts(n)[rows], n[rows])], np.bincount(text_of, n[rows], len(texts)).astype(np.int64)))
         return found
 
 
-def _per_text(text_of: np.ndarray, n: np.ndarray, n_texts: int) -> np.ndarray:
-    return np.bincount(text_of, n, n_texts).astype(np.int64)
-
-
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums over consecutive runs of values of the given sizes."""
     so_far, ends = np.concatenate([[0], np.cumsum(values)]), np.cumsum(sizes)
@@ -242,11 +245,15 @@ def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy().astype(np.int64), np.diff(column.offsets.to_numpy()).astype(np.int64)
 
 
-def _linked(batch: pa.RecordBatch) -> np.ndarray:
+def _linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The last ids of every group as one number: the tokens that end together."""
-    a, b = (ids[np.cumsum(sizes) - 1] for ids, sizes in (
-        (_lists(batch[name])[0], _lists(batch[f"{name}_sizes"])[0]) for name in ("a", "b")))
-    return a << 32 | b
+    return ~a[a < 0] << 32 | ~b[b < 0]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -266,28 +273,27 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 
 def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id and, for every document, the ids of both tokenizers cut into groups.
+    """Id and, for every document, the ids of both tokenizers cut into groups: ``a`` and ``b``.
 
     The byte-level tokenizer encodes a space and the text; the SentencePiece
-    model puts that space there itself. ``a`` and ``b`` hold their ids. A group
-    reaches from one byte where both end a token to the next; ``a_sizes`` and
-    ``b_sizes`` say how many ids of each kind it has. All are empty if the text is null,
-    empty, or one that either tokenizer can't give back. Both files are read on
-    the driver and sent along.
+    model puts that space there itself. A group reaches from one byte where
+    both end a token to the next. The last id k of a group is stored as -k - 1,
+    in ``a`` as in ``b``. Both are empty if the text is null, empty, or one
+    that either tokenizer can't give back. Both files are read on the driver
+    and sent along.
     """
     with open(byte_level_file, encoding="utf-8") as file:
         byte_level = file.read()
     with open(piece_file, "rb") as file:
         pieces = file.read()
-    names = ["a", "a_sizes", "b", "b_sizes"]
+    names = ["a", "b"]
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)]
                           + [T.StructField(name, T.ArrayType(T.IntegerType())) for name in names])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words(Aligner(byte_level, pieces))
         for batch, texts in _portions(batches):
-            found = words.aligned(texts)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(_int_lists(*found[name]) for name in names)],
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(_int_lists(*found) for found in words.aligned(texts))],
                                              [id_col, *names])
 
     return docs.select(id_col, text_col).mapInArrow(align, schema)
@@ -307,8 +313,8 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str,
     tokens = written_table(align_tokens(docs, byte_level_file, piece_file, id_col, text_col), "aligned-tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, n = np.unique(_linked(batch), return_counts=True)
+        for batch in _slices(batches):
+            pairs, n = np.unique(_linked(_lists(batch["a"])[0], _lists(batch["b"])[0]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     per_pair = tokens.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -322,25 +328,24 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str,
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every id as text, followed by each of the marks that can stand after it.
         written = [f"{k}{mark}" for k in range(1 << 16) for mark in MARKS]
-        for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
-                (a, n_a), (b, n_b) = _lists(batch["a"]), _lists(batch["b"])
-                (a_sizes, n_groups), (b_sizes, _) = _lists(batch["a_sizes"]), _lists(batch["b_sizes"])
-                at = np.searchsorted(codes, _linked(batch))
-                marked = np.zeros(len(a) + len(b), np.int64)
-                a_at = np.arange(len(a)) + np.repeat(_starts(b_sizes), a_sizes)
-                b_at = np.arange(len(b)) + np.repeat(np.cumsum(a_sizes), b_sizes)
-                marked[a_at], marked[b_at] = a * len(MARKS), b * len(MARKS)
-                marked[a_at[np.cumsum(a_sizes) - 1]] += MARKS.index("|")
-                marked[b_at[np.cumsum(b_sizes) - 1]] += MARKS.index(";")
-                while len(written) <= marked.max(initial=0):
-                    written.extend(f"{len(written) // len(MARKS)}{mark}" for mark in MARKS)
-                parts = iter(map(written.__getitem__, marked.tolist()))
-                groups = ["".join(islice(parts, n))[:-1] for n in (n_a + n_b).tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(groups, pa.string()), *(pa.array(column) for column in (
-                        n_a, n_b, n_groups, n_groups, _sums(is_best[at], n_groups), _sums(times[at], n_groups)))],
-                    [id_col, "groups", *COUNTS])
+        for batch in _slices(batches):
+            (a, n_a), (b, n_b) = _lists(batch["a"]), _lists(batch["b"])
+            a_ends, b_ends, n_groups = np.flatnonzero(a < 0), np.flatnonzero(b < 0), _sums(a < 0, n_a)
+            a_sizes, b_sizes = np.diff(a_ends, prepend=-1), np.diff(b_ends, prepend=-1)
+            at = np.searchsorted(codes, _linked(a, b))
+            # Where each id stands when groups are written one after the other.
+            a_at = np.arange(len(a)) + np.repeat(_starts(b_sizes), a_sizes)
+            b_at = np.arange(len(b)) + np.repeat(np.cumsum(a_sizes), b_sizes)
+            marked = np.zeros(len(a) + len(b), np.int64)
+            marked[a_at] = np.where(a < 0, ~a * len(MARKS) + MARKS.index("|"), a * len(MARKS))
+            marked[b_at] = np.where(b < 0, ~b * len(MARKS) + MARKS.index(";"), b * len(MARKS))
+            while len(written) <= marked.max(initial=0):
+                written.extend([f"{len(written) // len(MARKS)}{mark}" for mark in MARKS])
+            parts = iter(map(written.__getitem__, marked.tolist()))
+            groups = ["".join(islice(parts, n))[:-1] for n in (n_a + n_b).tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(groups, pa.string()), *(pa.array(column) for column in (
+                    n_a, n_b, n_groups, n_groups, _sums(is_best[at], n_groups), _sums(times[at], n_groups)))],
+                [id_col, "groups", *COUNTS])
 
     return tokens.mapInArrow(describe, schema)
