@@ -21,7 +21,7 @@ from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -312,15 +312,15 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str,
     """
     tokens = written_table(align_tokens(docs, byte_level_file, piece_file, id_col, text_col), "aligned-tokens")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            pairs, n = np.unique(_linked(_lists(batch["a"])[0], _lists(batch["b"])[0]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+    def group_ends(ids: str) -> Column:
+        return F.transform(F.filter(ids, lambda k: k < 0), lambda k: -1 - k)
 
-    per_pair = tokens.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    of_b = Window.partitionBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
+    linked = tokens.select(F.inline(F.arrays_zip(group_ends("a").alias("a"), group_ends("b").alias("b"))))
     # At most one row per ending that the two vocabularies have in common.
-    known = per_pair.withColumn("best", F.col("n") == F.max("n").over(of_b)).toPandas().sort_values("pair")
+    known = linked.groupBy("a", "b").agg(F.count("*").alias("n")).withColumn(
+        "best", F.col("n") == F.max("n").over(Window.partitionBy("b"))).toPandas()
+    known["pair"] = known["a"].to_numpy(np.int64) << 32 | known["b"].to_numpy(np.int64)
+    known = known.sort_values("pair")
     codes, times, is_best = (known[name].to_numpy(np.int64) for name in ("pair", "n", "best"))
     schema = T.StructType([tokens.schema[id_col], T.StructField("groups", T.StringType())]
                           + [T.StructField(name, T.LongType()) for name in COUNTS])
