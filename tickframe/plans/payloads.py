@@ -55,13 +55,15 @@ def json_export_records(raw: DataFrame) -> DataFrame:
 
 
 def tick_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole tick log as JSON wire records, one per distinct seq, valid or not."""
-    return json_export_records(raw_ticks(spark, data_dir))
+    """The whole tick log as JSON wire records, one per distinct seq, valid or not, exported as JSON Lines."""
+    return export_tick_json(raw_ticks(spark, data_dir), f"{session_folder(spark, 'tick-export')}/json")
 
 
-def export_tick_json(raw: DataFrame, path: str) -> None:
-    """Write the JSON export of the log to ``path``, one folder per symbol, replacing an earlier one."""
-    exports.write_json_lines(json_export_records(raw), path)
+def export_tick_json(raw: DataFrame, path: str) -> DataFrame:
+    """Write the JSON export of the log to ``path``, one folder per symbol, replacing an earlier one; returns its records."""
+    records = written_table(json_export_records(raw), "json-records")
+    exports.write_json_lines(records, path)
+    return records
 
 
 def recent_payloads(raw: DataFrame, n: int = 10) -> DataFrame:
@@ -92,13 +94,15 @@ def csv_lines(typed: DataFrame) -> DataFrame:
 
 
 def tick_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV log lines of the valid ticks, as appended to the tick log."""
-    return csv_lines(valid_ticks(spark, data_dir))
+    """The CSV log lines of the valid ticks, appended to a new tick log."""
+    return append_ticks_to_csv_log(valid_ticks(spark, data_dir), f"{session_folder(spark, 'tick-export')}/csv")
 
 
-def append_ticks_to_csv_log(typed: DataFrame, path: str) -> None:
-    """Append typed ticks to the CSV tick log at ``path``, creating it with its header if absent."""
-    exports.append_csv_log(csv_lines(typed), path)
+def append_ticks_to_csv_log(typed: DataFrame, path: str) -> DataFrame:
+    """Append typed ticks to the CSV tick log at ``path``, creating it with its header if absent; returns the new lines."""
+    lines = written_table(csv_lines(typed), "csv-lines")
+    exports.append_csv_log(lines, path)
+    return lines
 
 
 # Reference SQL (DuckDB dialect) of the response quarantine: every response
