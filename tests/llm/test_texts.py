@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -220,9 +221,41 @@ def test_a_word_or_a_form_around_the_article_does_not_silence_it(spark):
     assert articles(spark, f"<article>{story}</article><div id='comments'>{thread}</div>") == [text]
 
 
-def test_text_on_every_page_of_a_host_is_left_out(spark):
-    bodies = [f"<div><p>Your daily paper</p><h1>Title {k}</h1><div><p>Story {k}</p><p>Write to us</p></div></div>" for k in range(5)]
-    assert articles(spark, *bodies) == [f"Title {k} Story {k}" for k in range(5)]
-    # Two pages don't show a template, and copies of one page are no template.
-    assert articles(spark, *bodies[:2]) == [f"Your daily paper Title {k} Story {k} Write to us" for k in range(2)]
-    assert articles(spark, *bodies[:1] * 4) == ["Your daily paper Title 0 Story 0 Write to us"] * 4
+def test_parts_that_say_the_same_on_all_pages_are_left_out(spark):
+    bodies = [f"<body><div>Your daily paper</div><div id='a'><h1>Title {k}</h1><div><h2>Summary</h2></div><p>Story {k}</p></div>"
+              f"<div><p>Write to us</p></div></body>" for k in range(3)]
+    wanted = [f"Title {k} Summary Story {k}" for k in range(3)]
+    assert articles(spark, *bodies) == wanted
+    assert articles(spark, *bodies[:2]) == wanted[:2]
+    # A page that was cut off before a part says nothing about that part.
+    assert articles(spark, *bodies, bodies[0][:bodies[0].index("<p>Story")]) == [*wanted, "Title 0 Summary"]
+    # Copies of one page show no template.
+    assert articles(spark, *bodies[:1] * 4) == ["Your daily paper Title 0 Summary Story 0 Write to us"] * 4
+
+
+@pytest.mark.parametrize("pages", [1, 2, 3, 5])
+def test_shared_headings_and_telling_names_stay(spark, pages):
+    bodies = [f"<article><h1>Title {k}</h1><h2>Summary</h2><div class='social-history'><p>Past {k}</p></div>"
+              "<section id='related-work'><p>Others</p></section></article>" for k in range(pages)]
+    assert articles(spark, *bodies) == [f"Title {k} Summary Past {k} Others" for k in range(pages)]
+
+
+@pytest.mark.parametrize("thread", ["<p>#</p>", "<article><p>#</p></article>", "<div class='comment'><h3>#</h3></div>"])
+def test_comments_stay_out_however_long(spark, thread):
+    comments = "".join(thread.replace("#", f"Comment {k} says much more than the article.") for k in range(200))
+    for name in ("id='comments'", "class='comment-list'", "id='readerComments'"):
+        assert articles(spark, f"<article><h1>Short</h1><p>News.</p></article><div {name}>{comments}</div>") == ["Short News."]
+
+
+def test_pages_without_an_article_are_empty(spark):
+    notice = "<div class='cookie-notice'>We use cookies</div>"
+    assert articles(spark, notice, notice + "<nav>Home</nav>", "<form><p>Search</p></form>") == [""] * 3
+
+
+def test_deeply_nested_pages_take_little_time():
+    for tag in ("<div>", "<div class='menu'>", "<form>", "<article>", "<div></section>", "<div><h1>a</h1>"):
+        started = time.process_time()
+        parsed = page_text._Page()
+        parsed.feed(tag * 20_000 + "end")
+        parsed.close()
+        assert time.process_time() - started < 2
