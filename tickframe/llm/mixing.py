@@ -55,19 +55,23 @@ def _key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
-def mix(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int = 0,
+        row_col: str | None = None) -> DataFrame:
     """How often each document goes into the mix.
 
     ``docs`` has doc_id, text and source; ``weights`` has source and weight.
     Returns doc_id, source, size (words), source_size, target and ``copies``.
     Null texts and sources without a weight take no part: 0 words, 0 copies.
-    Reruns agree, as the offset and the layout come from hashes.
+    Reruns agree, as the offset and the layout come from hashes. Where ids may
+    be null or repeated, ``row_col`` names a column that numbers the rows; it is
+    returned too, and tells ``emit`` which row each number of copies is for.
 
     The layout is by narrow size classes and hashed slots, so that the
     prefix sum runs over counts of (class, slot) cells, a bounded number per
     source, and each cell's documents are ranked in a task of their own.
     """
-    sized = written_table(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    number = [row_col] if row_col else []
+    sized = written_table(docs.select("doc_id", *number, "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     placed = sized.select(
         "*", _key(F.col("source")).alias("key"),
         F.floor(F.log2(F.col("size") + 1) * CLASSES_PER_DOUBLING).cast("int").alias("class"),
@@ -83,20 +87,25 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int
         "key", "class", "slot", "start", "source_size", "target", "expected")
     # Written: its size is then known, and a small one is broadcast.
     starts = written_table(starts, "mix-cells")
-    rank = F.row_number().over(Window.partitionBy("key", "class", "slot").orderBy("size", "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("key", "class", "slot").orderBy("size", "doc_id", *number))
     ranked = placed.withColumn("rank", rank).join(starts, ["key", "class", "slot"])
     # A multiple of 2^-20, so that whole-number expectations stay exact.
     offset = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     end = (F.col("start") + F.col("rank")) * F.col("expected") + offset
     begin = (F.col("start") + F.col("rank") - 1) * F.col("expected") + offset
-    return ranked.select("doc_id", "source", "size", "source_size", "target",
+    return ranked.select("doc_id", *number, "source", "size", "source_size", "target",
                          (F.floor(end) - F.floor(begin)).cast("long").alias("copies"))
 
 
-def emit(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The mixed corpus: each document of ``docs`` as often as ``mixed`` says, with its own columns."""
-    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+def emit(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The mixed corpus: each document of ``docs`` as often as ``mixed`` says, with its own columns.
+
+    ``id_col`` names a document in both. Rows that share an id can't be told
+    apart, and each comes as often as the most frequent of them; number the
+    rows and mix with ``row_col`` where that may happen.
+    """
+    copies = mixed.where("copies > 0").groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
     # The columns travel as one struct, so none can clash with the join's.
     found = docs.select(F.struct(*docs.columns).alias("document")).join(
-        copies, F.col("document.doc_id").eqNullSafe(F.col("id")))
+        copies, F.col("document")[id_col].eqNullSafe(F.col("id")))
     return found.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")
