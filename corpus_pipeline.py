@@ -66,7 +66,10 @@ def _without(rows: DataFrame, judged: DataFrame) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of each source as often as its target weight asks for."""
-    return mixing.emit(docs, mixing.mix(docs, mixing.alternating_weights(docs)))
+    rows = _keyed(docs)
+    to_mix = rows.select("document.doc_id", "document.text", "document.source", "row")
+    mixed = mixing.mix(to_mix, mixing.alternating_weights(docs), row_col="row")
+    return mixing.emit(rows, mixed, id_col="row").select("document.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
