@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -31,3 +33,12 @@ def test_copies_go_row_by_row_whatever_their_ids(spark, small_dir, stage):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = sorted(map(tuple, stage(spark, docs, small_dir).collect()), key=str)
     assert kept == sorted([(None, river), (1, town), (2, field), (3, None)], key=str)
+
+
+def test_rows_are_mixed_one_by_one_whatever_their_ids(spark, small_dir):
+    # Made-up rows: each source has two rows under one id and two without any, all equally likely to be taken.
+    rows = [(k, f"{source} {n} has some words", source) for source in "ab" for k in (None, 1) for n in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = Counter(r.source for r in corpus_pipeline.mix_sources(spark, docs, small_dir).collect())
+    # Of 8 equal rows, a third goes to the first source and two thirds to the second.
+    assert taken["a"] in (2, 3) and taken["b"] in (5, 6)
