@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tickframe.functions.parsing import (
     code_of,
@@ -25,7 +24,7 @@ from tickframe.schema import (
     ORDER_FLOW_CODES,
     TYPED_COLUMNS,
 )
-from tickframe.sources.ticks import distinct_ticks
+from tickframe.sources.ticks import distinct_ticks, newest_ticks
 
 NUMERIC_FIELDS = ["bid_price", "ask_price", "bid_volume", "ask_volume"]
 MODEL_FILL_COLUMNS = NUMERIC_FIELDS + ["order_flow", "market_event"]
@@ -167,11 +166,6 @@ def model_frame(raw: DataFrame) -> DataFrame:
 def recent_model_frame(raw: DataFrame, last_n: int = 100) -> DataFrame:
     """The model input as the model job builds it: each symbol's last ``last_n`` seqs, filled within them.
 
-    The cut comes before the means. The top-n per symbol is planned with a
-    partial group limit before the shuffle, so a very active symbol sends at
-    most ``last_n`` rows per map task.
+    The cut comes before the parsing and the means, so the rest of the log is never parsed.
     """
-    coded = _coded_lenient(raw)
-    newest = Window.partitionBy("symbol").orderBy(F.col("seq").desc())
-    tail = coded.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= last_n)
-    return fill_with_means(tail.drop("_rank"), MODEL_FILL_COLUMNS, by=["symbol"])
+    return fill_with_means(_coded_lenient(newest_ticks(raw, last_n)), MODEL_FILL_COLUMNS, by=["symbol"])

@@ -173,10 +173,15 @@ def train_test_split(ticks: DataFrame, seed: int = 1234, test_percent: int = 20)
     return ticks.select("seq", split_of("seq", seed, test_percent).alias("split"))
 
 
-def model_feature_table(frame: DataFrame, seed: int = 1234) -> DataFrame:
-    """Features, scaled features, label and split of every row of the model frame."""
-    featured = with_features(frame)
-    scaled = with_scaled(featured)
+def model_feature_table(frame: DataFrame, seed: int = 1234, index: DataFrame | None = None,
+                        factors: DataFrame | None = None) -> DataFrame:
+    """Features, scaled features, label and split of every row of the model frame.
+
+    ``index`` and ``factors`` are category numbers and slot deviations fitted
+    before; without them, they are fitted on ``frame``.
+    """
+    featured = with_features(frame, index)
+    scaled = with_scaled(featured, factors)
     return scaled.select(
         "seq",
         "features",

@@ -55,15 +55,40 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_features.train_test_split(distinct_ticks(raw_ticks(spark, data_dir).select("seq")))
 
 
-def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features, scaled features, label and split of every tick of the model frame.
+def store_model_features(frame: DataFrame, folder: str) -> None:
+    """Write the prepared rows of the model frame to ``folder``, with all that was fitted for them.
+
+    ``category_index`` holds the number of each category and ``scale_factors``
+    each slot's deviation, so that later rows can be prepared alike (see
+    ``prepare_with_stored``). ``features`` holds the rows and comes last.
 
-    The frame feeds the category counts, the slot deviations and the output
-    rows. It is written once to a scratch table, so those three read it instead
-    of each re-parsing, deduplicating and filling the log.
+    The frame feeds all three. It is written once to a scratch table, so that
+    none of them parses the log again.
     """
-    frame = _frame(spark, data_dir).select("seq", *NUMERIC_FIELDS, *model_features.CATEGORY_COLUMNS)
-    return model_features.model_feature_table(written_table(frame, "feature-frame"))
+    spark = frame.sparkSession
+    frame = written_table(frame.select("seq", *NUMERIC_FIELDS, *model_features.CATEGORY_COLUMNS), "feature-frame")
+    model_features.category_index(frame).write.mode("overwrite").parquet(f"{folder}/category_index")
+    index = spark.read.parquet(f"{folder}/category_index")
+    factors = model_features.feature_scale_factors(model_features.with_features(frame, index))
+    factors.write.mode("overwrite").parquet(f"{folder}/scale_factors")
+    prepare_with_stored(frame, folder).write.mode("overwrite").parquet(f"{folder}/features")
+
+
+def prepare_with_stored(frame: DataFrame, folder: str) -> DataFrame:
+    """Features, scaled features, label and split of ``frame``, by the numbers and deviations stored in ``folder``.
+
+    A category without a number gets no label and an all-zero block.
+    """
+    read = frame.sparkSession.read
+    return model_features.model_feature_table(
+        frame, index=read.parquet(f"{folder}/category_index"), factors=read.parquet(f"{folder}/scale_factors"))
+
+
+def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features, scaled features, label and split of every tick of the model frame, written with what was fitted."""
+    folder = session_folder(spark, "model-features")
+    store_model_features(_frame(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/features")
 
 
 def _labelled(frame: DataFrame, include_label_features: bool = False, seed: int = 1234) -> DataFrame:

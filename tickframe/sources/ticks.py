@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickframe.schema import RAW_COLUMNS, RAW_SCHEMA, TICK_FIELDS
 
@@ -36,6 +37,17 @@ def distinct_ticks(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def newest_ticks(raw: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` seqs of each symbol, one row each.
+
+    The log is cut before its copies are removed, and partly within each map
+    task, so only those few rows are shuffled, and later steps parse no others.
+    """
+    newest = Window.partitionBy("symbol").orderBy(F.col("seq").desc())
+    tail = raw.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") <= n).drop("_rank")
+    return distinct_ticks(tail)
+
+
 def read_tick_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV tick log written by ``append_csv_log``: the seven tick fields then ``seq``.
 
