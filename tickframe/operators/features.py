@@ -35,11 +35,22 @@ def with_momentum(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("momentum", F.col("bid_price") - F.col("ask_price"))
 
 
-def with_volatility(ticks: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """``volatility = (bid_price - m)^2`` with ``m`` the mean bid of the row's group (default: its symbol)."""
+def mean_volatility() -> Column:
+    """A group's mean volatility, which is the population variance of its bids."""
+    return F.var_pop("bid_price")
+
+
+def with_volatility(ticks: DataFrame, by: list[str] | None = None, threshold_factor: float | None = None) -> DataFrame:
+    """``volatility = (bid_price - m)^2`` with ``m`` the mean bid of the row's group (default: its symbol).
+
+    With ``threshold_factor``, also ``threshold``: that many times the group's
+    mean volatility, from the same aggregate and join.
+    """
     by = by or ["symbol"]
-    means = ticks.groupBy(*by).agg(F.avg("bid_price").alias("_mean_bid"))
-    out = join_group_stats(ticks, means, by)
+    stats = [F.avg("bid_price").alias("_mean_bid")]
+    if threshold_factor is not None:
+        stats.append((F.lit(threshold_factor) * mean_volatility()).alias("threshold"))
+    out = join_group_stats(ticks, ticks.groupBy(*by).agg(*stats), by)
     d = F.col("bid_price") - F.col("_mean_bid")
     return out.withColumn("volatility", d * d).drop("_mean_bid")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickframe.operators.features import join_group_stats, spread
+from tickframe.operators.features import join_group_stats, mean_volatility, spread, with_momentum, with_volatility
 
 EVENT_KEY = ["symbol", "market_event"]
 FLOW_KEY = ["symbol", "order_flow"]
@@ -78,16 +78,14 @@ def above_threshold():
     return F.col("volatility") > F.col("threshold") * (1 + SAME)
 
 
-def volatility_threshold(enriched: DataFrame, factor: float = 2.0, by: list[str] = ["symbol"]) -> DataFrame:
+def volatility_threshold(ticks: DataFrame, factor: float = 2.0, by: list[str] = ["symbol"]) -> DataFrame:
     """Per symbol: ``factor`` times the mean volatility (twice the population variance of the bid)."""
-    return enriched.groupBy(*by).agg((F.lit(factor) * F.avg("volatility")).alias("threshold"))
+    return ticks.groupBy(*by).agg((F.lit(factor) * mean_volatility()).alias("threshold"))
 
 
-def volatility_anomalies(enriched: DataFrame, factor: float = 2.0, by: list[str] = ["symbol"]) -> DataFrame:
-    """Ticks whose volatility is strictly above their symbol's threshold."""
-    thresholds = volatility_threshold(enriched, factor, by)
-    out = join_group_stats(enriched, thresholds, by)
-    return out.where(above_threshold()).drop("threshold")
+def volatility_anomalies(ticks: DataFrame, factor: float = 2.0, by: list[str] = ["symbol"]) -> DataFrame:
+    """Ticks whose volatility is strictly above their symbol's threshold, with momentum and volatility."""
+    return with_volatility(with_momentum(ticks), by, factor).where(above_threshold()).drop("threshold")
 
 
 def price_volatility_corr(enriched: DataFrame, x: str = "bid_price", y: str = "volatility",
@@ -134,10 +132,9 @@ def volatility_histogram(anomalies: DataFrame, bins: int = 50, by: list[str] = [
     )
 
 
-def anomaly_share_by_event(enriched: DataFrame, factor: float = 2.0, by: list[str] = EVENT_KEY) -> DataFrame:
+def anomaly_share_by_event(ticks: DataFrame, factor: float = 2.0, by: list[str] = EVENT_KEY) -> DataFrame:
     """Per symbol and event: ticks, volatility anomalies among them and their share."""
-    thresholds = volatility_threshold(enriched, factor)
-    flagged = join_group_stats(enriched, thresholds, ["symbol"])
+    flagged = with_volatility(ticks, ["symbol"], factor)
     is_anomaly = above_threshold().cast("bigint")
     out = flagged.groupBy(*by).agg(
         F.count(F.lit(1)).alias("ticks"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.cleaning import parsed_once, parse_strict
+from tickframe.session import written_table
 from tickframe.sources.ticks import distinct_ticks
 from tickframe.operators.ordering import out_of_order_ticks
 from tickframe.schema import MARKET_EVENT_CODES, ORDER_FLOW_CODES
@@ -22,12 +23,12 @@ def replayed_ticks(raw: DataFrame) -> DataFrame:
 def tick_quality_report(raw: DataFrame) -> DataFrame:
     """Per symbol: raw rows, distinct ticks, valid ticks, rejects by kind, odd categories, late ticks.
 
-    One pass types every distinct seq; the per-seq flags then fold into one
+    One pass types every distinct seq and writes its flags; they then fold into one
     per-symbol aggregate, and the late-tick counts join on the symbol.
     """
     raw_rows = raw.groupBy("symbol").agg(F.count(F.lit(1)).alias("raw_rows"))
     columns = ["seq", "symbol", "order_flow", "market_event", "timestamp_typed", "reason"]
-    parsed = parsed_once(parse_strict(distinct_ticks(raw.drop("source_file"))), columns)
+    parsed = written_table(parsed_once(parse_strict(distinct_ticks(raw.drop("source_file"))), columns), "parsed-ticks")
     reason = F.col("reason")
     valid = reason.isNull()
     odd_flow = valid & ~F.coalesce(F.col("order_flow").isin(*ORDER_FLOW_CODES), F.lit(False))

@@ -13,6 +13,7 @@ from tickframe.plans.inputs import (
     PARSED_TICKS_SQL,
     VALID_TICKS_SQL,
     raw_ticks,
+    typed_once,
     valid_ticks,
 )
 from tickframe.session import session_folder
@@ -59,12 +60,12 @@ def order_flow_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, twice the mean volatility."""
-    return metrics.volatility_threshold(_enriched(spark, data_dir))
+    return metrics.volatility_threshold(valid_ticks(spark, data_dir))
 
 
 def volatility_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ticks whose volatility is strictly above their symbol's threshold."""
-    return metrics.volatility_anomalies(_enriched(spark, data_dir))
+    return metrics.volatility_anomalies(typed_once(spark, data_dir))
 
 
 def price_volatility_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def rolling_avg_bid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, a 50-bin histogram of the anomalies' volatility."""
-    return metrics.volatility_histogram(metrics.volatility_anomalies(_enriched(spark, data_dir)))
+    return metrics.volatility_histogram(metrics.volatility_anomalies(typed_once(spark, data_dir)))
 
 
 def event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_share_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and event: ticks, volatility anomalies and their share."""
-    return metrics.anomaly_share_by_event(_enriched(spark, data_dir))
+    return metrics.anomaly_share_by_event(typed_once(spark, data_dir))
 
 
 def bid_ask_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def event_frequency_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_avg_bid_10min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick's symbol mean bid over the ten minutes centred on it."""
-    return ordering.rolling_avg_bid_10min(valid_ticks(spark, data_dir))
+    return ordering.rolling_avg_bid_10min(typed_once(spark, data_dir))
 
 
 def daily_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def ml_input_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_flow_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid tick with the order flow of its symbol's next tick."""
-    return ordering.next_flow_label(valid_ticks(spark, data_dir))
+    return ordering.next_flow_label(typed_once(spark, data_dir))
 
 
 def volatility_top_decile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def recent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ticks that arrived after a later-stamped tick of their symbol."""
-    return ordering.out_of_order_ticks(valid_ticks(spark, data_dir))
+    return ordering.out_of_order_ticks(typed_once(spark, data_dir))
 
 
 def cast_ticks_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.cleaning import typed_ticks
 from tickframe.operators.features import enrich
+from tickframe.session import written_table
 from tickframe.sources.ticks import read_raw_ticks, table_path
 
 
@@ -17,8 +18,13 @@ def valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_ticks(raw_ticks(spark, data_dir))
 
 
+def typed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid ticks, parsed and written once, for queries that read them several times."""
+    return written_table(valid_ticks(spark, data_dir), "typed-ticks")
+
+
 def enriched_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(valid_ticks(spark, data_dir))
+    return enrich(typed_once(spark, data_dir))
 
 
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def next_flow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     next flow is not one of the fixed codes carry no label and are left out;
     the label numbers the next code by the same frequency index.
     """
-    frame = _frame(spark, data_dir)
+    frame = written_table(_frame(spark, data_dir), "feature-frame")
     index = model_features.category_index(frame)
     featured = models.classifier_features(model_features.with_features(frame, index), include_label_features=True)
     nxt = ordering.next_flow_label(valid_ticks(spark, data_dir)).select(
