@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tickframe.session import RECOMMENDED_CONF
+
 TABLES = ["quote_ticks", "feed_responses", "flow_predictions", "desk_orders", "trades"]
 
 
@@ -26,10 +28,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[8]")
         .appName("tickframe-tests")
+        .config(map=RECOMMENDED_CONF)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()

@@ -195,15 +195,13 @@ def read_aggregate(spark: SparkSession, name: str, out_path: str, columns: list[
 
 # --- recent tail --------------------------------------------------------------
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    from tickframe.sources.exports import path_exists
-    if not path_exists(spark, path):
-        return None
-    versions = spark.read.parquet(path).where(F.col(BATCH_COLUMN) < before)
-    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest completely written version under ``path``, or None; no other version is read."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, f"{BATCH_COLUMN}=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    numbers = [int(status.getPath().getParent().getName().split("=")[1]) for status in found]
+    numbers = [number for number in numbers if before is None or number < before]
+    return spark.read.parquet(os.path.join(path, f"{BATCH_COLUMN}={max(numbers)}")) if numbers else None
 
 
 def track_recent_ticks(stream: DataFrame, tail_path: str, checkpoint: str, n: int = 10,
@@ -230,9 +228,10 @@ def track_recent_ticks(stream: DataFrame, tail_path: str, checkpoint: str, n: in
 
 def read_recent_ticks(spark: SparkSession, tail_path: str) -> DataFrame:
     """The current tail: the newest version written by ``track_recent_ticks``."""
-    versions = spark.read.parquet(tail_path)
-    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    return versions.where(F.col(BATCH_COLUMN) == newest).select(*RAW_COLUMNS, "position")
+    newest = _latest_version(spark, tail_path)
+    if newest is None:
+        raise FileNotFoundError(f"no version of the recent ticks under {tail_path}")
+    return newest.select(*RAW_COLUMNS, "position")
 
 
 # --- feed responses -------------------------------------------------------------
