@@ -30,3 +30,18 @@ def test_a_number_is_parsed_once(spark):
     raw = spark.createDataFrame([], RAW_SCHEMA)
     plan = cleaning.cast_lenient(raw).agg(F.avg("bid_price"), F.max("bid_price"))._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("regexp_extract(bid_price") == 1
+
+
+def test_stream_state_is_kept_on_disk_in_any_session(spark, sf0001, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(key)
+    spark.conf.set(key, in_memory)
+    try:
+        stream = streams.read_tick_stream(spark, ticks.table_path(sf0001, "quote_ticks"))
+        query = streams.ingest_ticks(stream, str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get(key) == in_memory
+    finally:
+        spark.conf.set(key, before)
+    metrics = [name for progress in query.recentProgress for state in progress["stateOperators"] for name in state["customMetrics"]]
+    assert any(name.startswith("rocksdb") for name in metrics)
