@@ -45,3 +45,8 @@ def test_stream_state_is_kept_on_disk_in_any_session(spark, sf0001, tmp_path):
         spark.conf.set(key, before)
     metrics = [name for progress in query.recentProgress for state in progress["stateOperators"] for name in state["customMetrics"]]
     assert any(name.startswith("rocksdb") for name in metrics)
+
+
+def test_a_models_tasks_stay_small(spark):
+    rows = in_small_tasks(spark.range(50_000).withColumnRenamed("id", "seq").coalesce(1), rows=1_000)
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_500
