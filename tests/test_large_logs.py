@@ -32,6 +32,16 @@ def test_a_number_is_parsed_once(spark):
     assert plan.toString().count("regexp_extract(bid_price") == 1
 
 
+def test_only_the_tail_of_a_log_is_sorted(spark):
+    # Made-up log: one long symbol whose ticks come twice, one with three ticks.
+    log = spark.range(20_000).select((F.col("id") % 10_000).alias("seq"), F.lit("LONG").alias("symbol")).union(
+        spark.range(3).select("id", F.lit("SHORT")))
+    tail = ticks.log_tail(log, 10)
+    assert tail.count() < 200
+    found = sorted(tuple(row) for row in ticks.newest_ticks(log, 10).collect())
+    assert found == sorted([*((k, "LONG") for k in range(9_990, 10_000)), *((k, "SHORT") for k in range(3))])
+
+
 def test_stream_state_is_kept_on_disk_in_any_session(spark, sf0001, tmp_path):
     key = "spark.sql.streaming.stateStore.providerClass"
     in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
