@@ -57,6 +57,28 @@ def test_stream_state_is_kept_on_disk_in_any_session(spark, sf0001, tmp_path):
     assert any(name.startswith("rocksdb") for name in metrics)
 
 
+def test_isolation_scores_follow_every_tree():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3))
+    trees = [isolation._grow(x[rng.choice(300, 64)], rng, 6) for _ in range(5)]
+    shape = (5, max(map(len, trees)))
+    feature, threshold, size = np.full(shape, -1), np.zeros(shape), np.zeros(shape)
+    left, right = np.zeros(shape, int), np.zeros(shape, int)
+    for t, nodes in enumerate(trees):
+        for k, *rest in nodes:
+            feature[t, k], threshold[t, k], left[t, k], right[t, k], size[t, k] = rest
+
+    def path(t: int, row: np.ndarray, k: int = 0) -> float:
+        if feature[t, k] < 0:
+            return float(isolation.average_path(np.array([size[t, k]]))[0])
+        return 1 + path(t, row, left[t, k] if row[feature[t, k]] < threshold[t, k] else right[t, k])
+
+    x[0, 1] = np.nan
+    forest = isolation.IsolationForest(["a", "b", "c"], feature, threshold, left, right, size, 64)
+    expected = [2 ** (-np.mean([path(t, row) for t in range(5)]) / isolation.average_path(np.array([64]))[0]) for row in x]
+    assert np.allclose(forest.score(x), expected, rtol=1e-12)
+
+
 def test_a_models_tasks_stay_small(spark):
     rows = in_small_tasks(spark.range(50_000).withColumnRenamed("id", "seq").coalesce(1), rows=1_000)
     assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_500
