@@ -14,6 +14,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tickframe.plans import analytics as A
@@ -78,6 +79,21 @@ def test_running_aggregates_equal_batch_results(spark, odd, arrivals, name, colu
     assert_same_rows(T.read_aggregate(spark, name, out, columns), odd, sql, rel=1e-9)
 
 
+def test_per_minute_state_has_a_row_per_symbol_and_hour(spark, tmp_path):
+    """600 ticks in 600 minutes and their copies: ten hours of state, with no second store for the seqs."""
+    ticks = spark.range(600).select(
+        F.col("id").alias("seq"), F.lit("A").alias("symbol"), F.lit("a.csv").alias("source_file"),
+        F.date_format(F.timestamp_seconds(F.col("id") * 60), "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        *[F.lit("1").alias(c) for c in ("bid_price", "ask_price", "bid_volume", "ask_volume")],
+        F.lit("BUY").alias("order_flow"), F.lit("DROP").alias("market_event"))
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    ticks.union(ticks).write.parquet(inbox)
+    query = T.track_aggregate("event_frequency_per_minute", T.read_tick_stream(spark, inbox), out, str(tmp_path / "checkpoint"))
+    assert [op["numRowsUpdated"] for op in query.recentProgress[0]["stateOperators"]] == [10]
+    found = T.read_aggregate(spark, "event_frequency_per_minute", out, ["bucket_start", "count"])
+    assert [(r["count"], r["n"]) for r in found.groupBy("count").agg(F.count("*").alias("n")).collect()] == [(1, 600)]
+
+
 def test_recent_tail_and_replay_leaves_it_unchanged(spark, odd, arrivals):
     out = _run_in_two_steps(spark, arrivals, T.track_recent_ticks)
     assert_same_rows(T.read_recent_ticks(spark, out), odd, S.STREAM_RECENT_TICKS_SQL)
