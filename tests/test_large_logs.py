@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from tickframe.operators import cleaning, isolation, models
+from tickframe.operators import cleaning, features, isolation, models, ordering
 from tickframe.operators.model_features import to_ml_vector
 from tickframe.schema import RAW_SCHEMA
 from tickframe.session import in_small_tasks
@@ -82,3 +82,23 @@ def test_isolation_scores_follow_every_tree():
 def test_a_models_tasks_stay_small(spark):
     rows = in_small_tasks(spark.range(50_000).withColumnRenamed("id", "seq").coalesce(1), rows=1_000)
     assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_500
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_statistics_join_without_moving_the_ticks(spark):
+    """Two groups of 100,000 made-up ticks: the statistics go to the ticks, which aren't shuffled for them."""
+    ticks = spark.range(100_000).selectExpr("id AS seq", "IF(id % 2 = 0, 'A', 'B') AS symbol", "double(id % 4) AS bid_price")
+    stats = ticks.groupBy("symbol").agg(F.avg("bid_price").alias("mean"))
+    joined = features.join_group_stats(ticks, stats, ["symbol"])
+    assert "Exchange hashpartitioning" not in plan(joined)
+    assert sorted(tuple(r) for r in joined.select("symbol", "mean").distinct().collect()) == [("A", 1.0), ("B", 2.0)]
+
+
+def test_positions_need_one_count_per_hour(spark):
+    ticks = spark.range(7200).selectExpr("id AS seq", "'A' AS symbol", "CAST(timestamp_seconds(7199 - id) AS timestamp_ntz) AS timestamp")
+    positioned = ordering.with_positions(ticks, ["symbol"])
+    assert positioned.where("_pos <> 7199 - seq").isEmpty() and positioned.count() == 7200
+    assert plan(positioned).count("HashAggregate") == 2
