@@ -102,3 +102,12 @@ def test_positions_need_one_count_per_hour(spark):
     positioned = ordering.with_positions(ticks, ["symbol"])
     assert positioned.where("_pos <> 7199 - seq").isEmpty() and positioned.count() == 7200
     assert plan(positioned).count("HashAggregate") == 2
+
+
+def test_copies_are_found_among_cast_fields(spark):
+    fields = ["timestamp", "bid_price", "ask_price", "bid_volume", "ask_volume", "order_flow", "market_event"]
+    raw = spark.range(3).selectExpr("id AS seq", "'A' AS symbol", "'a.csv' AS source_file", *[f"'1.5' AS {name}" for name in fields])
+    found = cleaning.cast_lenient(raw.union(raw))
+    shuffled = [line for line in plan(found).splitlines() if "Exchange" in line]
+    assert shuffled and not any("source_file" in line or " bid_price#" in line for line in shuffled)
+    assert sorted((r.seq, r.bid_price) for r in found.collect()) == [(0, 1.5), (1, 1.5), (2, 1.5)]
