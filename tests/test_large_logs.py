@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.formatting import shortest_double_text
 from tickframe.operators import cleaning, features, isolation, models, ordering
 from tickframe.operators.model_features import to_ml_vector
 from tickframe.schema import RAW_SCHEMA
@@ -111,3 +114,15 @@ def test_copies_are_found_among_cast_fields(spark):
     shuffled = [line for line in plan(found).splitlines() if "Exchange" in line]
     assert shuffled and not any("source_file" in line or " bid_price#" in line for line in shuffled)
     assert sorted((r.seq, r.bid_price) for r in found.collect()) == [(0, 1.5), (1, 1.5), (2, 1.5)]
+
+
+def test_only_copied_ticks_are_shuffled_whole(spark):
+    # Made-up log: 100 ticks, of which ten arrive again, one of them often.
+    log = spark.range(100).union(spark.range(10)).union(spark.range(50).select(F.lit(3))).select(
+        F.col("id").alias("seq"), F.concat(F.lit("text"), "id").alias("bid_price"))
+    expected = sorted((k, f"text{k}") for k in range(100))
+    for found in (ticks.distinct_ticks(log), ticks.distinct_ticks(log, few=5), ticks.distinct_ticks(log, few=5, copied_at_most=5)):
+        assert sorted(map(tuple, found.collect())) == expected
+    plan = ticks.distinct_ticks(log, few=5)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.startswith("Union")
+
