@@ -126,3 +126,19 @@ def test_only_copied_ticks_are_shuffled_whole(spark):
     plan = ticks.distinct_ticks(log, few=5)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and plan.startswith("Union")
 
+
+def test_rolling_mean_shuffles_its_rows_once(spark):
+    # Made-up ticks over 40 days: most days have one to three, one has 60.
+    rows = spark.range(200).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 7 == 0, "A").otherwise("B").alias("symbol"),
+        (F.lit("2024-01-01 12:00:00").cast("timestamp_ntz")
+         + F.make_dt_interval(F.when(F.col("id") < 60, 9).otherwise(F.col("id") * 13 % 40).cast("int"))).alias("timestamp"),
+        (F.col("id") * 37 % 101).cast("double").alias("bid_price")).localCheckpoint()
+    order = Window.partitionBy("symbol").orderBy("timestamp", "seq").rowsBetween(-5, 5)
+    expected = {r.seq: r.mean for r in rows.withColumn("mean", F.avg("bid_price").over(order)).collect()}
+    for block_rows in (11, 25, 10_000):
+        found = ordering.rolling_avg_bid(rows, block_rows=block_rows)
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        means = [(r.seq, r.rolling_avg_bid) for r in found.collect()]
+        assert len(means) == 200 and dict(means) == pytest.approx(expected)
+
