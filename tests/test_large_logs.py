@@ -142,3 +142,11 @@ def test_rolling_mean_shuffles_its_rows_once(spark):
         means = [(r.seq, r.rolling_avg_bid) for r in found.collect()]
         assert len(means) == 200 and dict(means) == pytest.approx(expected)
 
+
+def test_plain_prices_are_rendered_by_a_cast(spark):
+    values = [150.0, 123.45, 0.1 + 0.2, 1e-5, 12345678.25, 1e16, -0.0, -7.5, 1 / 3, 0.001, None]
+    found = spark.createDataFrame([(v,) for v in values], "x double").select(shortest_double_text("x")).collect()
+    assert [r[0] for r in found] == ["150.0", "123.45", "0.30000000000000004", "0.00001", "12345678.25", "10000000000000000.0",
+                                     "-0.0", "-7.5", "0.3333333333333333", "0.001", None]
+    plan = spark.range(1).select(shortest_double_text(F.col("id").cast("double")))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("printf") + plan.toString().count("format_string") < 5
