@@ -150,3 +150,10 @@ def test_plain_prices_are_rendered_by_a_cast(spark):
                                      "-0.0", "-7.5", "0.3333333333333333", "0.001", None]
     plan = spark.range(1).select(shortest_double_text(F.col("id").cast("double")))._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("printf") + plan.toString().count("format_string") < 5
+
+
+def test_trees_are_listed_only_for_drawn_rows(spark):
+    rows = spark.range(1000).select(F.col("id").alias("seq"), F.rand(1).alias("x"))
+    plan = isolation.tree_candidates(rows, ["x"], 3, 2, 1234, "seq")._jdf.queryExecution().optimizedPlan().toString()
+    assert "(least(" in plan
+    assert isolation.tree_candidates(rows, ["x"], 1, 256, 1234, "seq").count() >= 256
