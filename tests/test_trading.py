@@ -68,6 +68,26 @@ def test_running_totals(spark, moments, block_seconds):
     assert {row["id"]: (row["total"], row["n"]) for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("block_seconds", [60, 7 * 60, 10**6])
+def test_moves_after_events(spark, moments, block_seconds):
+    """Blocks shorter and longer than the horizons give the same moves, and ticks are sorted once for all horizons."""
+    events = [(seq, symbol, when, price, "SPIKE" if seq % 3 else None) for seq, symbol, when, price in moments[0]]
+    ticks = spark.createDataFrame(events, "seq int, symbol string, timestamp timestamp_ntz, mid double, market_event string")
+    found = trading.event_price_impact(ticks, (1, 5), block_seconds)
+    expected = {}
+    for _, symbol, when, price, event in events:
+        others = [(at, seq, mid) for seq, s, at, mid, _ in events if s == symbol]
+        for minutes in (1, 5):
+            then = when + timedelta(minutes=minutes)
+            if then <= max(others)[0]:
+                later = max(other for other in others if other[0] <= then)[2]
+                expected.setdefault((symbol, event, minutes), []).append(later - price)
+    assert {tuple(row)[:5] for row in found.collect()} == {
+        (*key, len(moves), sum(move != 0 for move in moves)) for key, moves in expected.items()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "Union" not in plan
+
+
 def test_long_totals_stay_exact(spark):
     """An order of a few cents after a billion: the market's average is a difference of large totals."""
     trades = [(1, None, "A", START, 9e8, 10**9)] * 3 + [(2, 7, "A", START + timedelta(days=1), 0.01, 3)]

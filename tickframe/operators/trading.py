@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.parsing import day_seconds
 from tickframe.operators.asof import standing, totals_at
 from tickframe.operators.features import join_group_stats
 from tickframe.operators.metrics import time_bucket
@@ -80,23 +81,38 @@ def order_cost_report(orders: DataFrame, trades: DataFrame, quotes: DataFrame) -
         F.when(F.abs(cost) < SAME, 0.0).otherwise(cost).alias("slippage_bps"))
 
 
-def event_price_impact(ticks: DataFrame, horizons: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
+def event_price_impact(ticks: DataFrame, horizons: tuple[int, ...] = (1, 5, 10), block_seconds: int = 4 * 3600) -> DataFrame:
     """How far prices have moved some minutes after ticks of each market event, per symbol.
 
     ``ticks`` are mid quotes with their ``market_event``. The price some minutes
     later is the quote standing then. Ticks too close to the end of their
     symbol's log, or without a positive price, don't count for that horizon.
+
+    That quote is the tick itself or a later one, so a block of time needs no
+    more than its own ticks and those within the longest horizon after it. One
+    sort per block serves all horizons.
     """
-    later = ticks.where("mid > 0").select("symbol", "market_event", "timestamp", "mid", F.explode(
-        F.array(*[F.lit(h) for h in horizons])).alias("horizon_minutes")).withColumn(
-        "later", F.col("timestamp") + F.make_dt_interval(mins=F.col("horizon_minutes")))
+    second = day_seconds("timestamp")
+    first, own = (F.floor(at / block_seconds) for at in (second - 60 * max(horizons), second))
+    blocks = ticks.select("symbol", "market_event", "timestamp", "seq", "mid", own.alias("_own"),
+                          F.explode(F.sequence(first, own)).alias("_block"))
+
+    def standing_after(minutes: int) -> Column:
+        return F.expr("max(struct(timestamp, seq, mid)) OVER (PARTITION BY symbol, _block ORDER BY timestamp "
+                      f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{minutes}' MINUTE FOLLOWING)")["mid"]
+
+    later = blocks.select("*", *[standing_after(h).alias(f"_later_{h}") for h in horizons]).where("_block = _own AND mid > 0")
     ends = ticks.groupBy("symbol").agg(F.max("timestamp").alias("last_tick"))
-    asked = join_group_stats(later, ends, ["symbol"]).where("later <= last_tick").drop("timestamp", "last_tick")
-    found = standing(asked, ticks, ["symbol"], "later", ["mid"])
-    move = F.col("quote.mid") - F.col("mid")
-    return found.groupBy("symbol", "market_event", "horizon_minutes").agg(
-        F.count("*").alias("ticks"), F.count_if(F.abs(move) > SAME).alias("moved"),
-        F.avg(10000 * move / F.col("mid")).alias("avg_move_bps"))
+    asked = join_group_stats(later.drop("seq", "_block", "_own"), ends, ["symbol"])
+
+    def moves(minutes: int) -> Column:
+        counts = F.col("timestamp") + F.make_dt_interval(mins=F.lit(minutes)) <= F.col("last_tick")
+        move = F.when(counts, F.col(f"_later_{minutes}") - F.col("mid"))
+        return F.struct(F.lit(minutes).alias("horizon_minutes"), F.count(move).alias("ticks"),
+                        F.count_if(F.abs(move) > SAME).alias("moved"), F.avg(10000 * move / F.col("mid")).alias("avg_move_bps"))
+
+    found = asked.groupBy("symbol", "market_event").agg(F.array(*[moves(h) for h in horizons]).alias("moves"))
+    return found.select("symbol", "market_event", F.inline("moves")).where("ticks > 0")
 
 
 def trade_bars(trades: DataFrame, width: str = "1 minute") -> DataFrame:
