@@ -29,6 +29,19 @@ def test_alike_rows_are_learnt_once(spark, monkeypatch):
     assert scored.count() == scored.where("label = prediction").count() == 1200
 
 
+def test_kinds_of_rows_bound_the_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "DRAWN_ROWS", 10)
+    alike = spark.createDataFrame([(0.0, [float(k)], 1 if k else 901) for k in range(100)], "label double, bins array<double>, rows long")
+    found = models.training_rows(alike).toPandas()
+    assert len(found) <= 100 + 10 and found["weight"].sum() == pytest.approx(1000)
+    assert (found["weight"] > 1).sum() == models.PORTIONS
+
+
+def test_values_on_a_cut_stay_below_it(spark):
+    rows = spark.createDataFrame([([x, 0.0],) for x in (-1.0, 1.0, 1.5, 2.0, 9.0)], "x array<double>")
+    assert [r["bins"] for r in models.binned(rows, "x", [[1.0, 2.0], [0.0]]).collect()] == [[0, 0], [0, 0], [1, 0], [1, 0], [2, 0]]
+
+
 def test_a_number_is_parsed_once(spark):
     raw = spark.createDataFrame([], RAW_SCHEMA)
     plan = cleaning.cast_lenient(raw).agg(F.avg("bid_price"), F.max("bid_price"))._jdf.queryExecution().optimizedPlan()
