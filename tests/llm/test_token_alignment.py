@@ -104,3 +104,10 @@ def test_ends_inside_characters(spans, decoded, ends):
     import numpy as np
 
     assert token_alignment.token_ends(np.array(spans), np.array(decoded)).tolist() == ends
+
+
+def test_remembered_tokens_take_four_bytes():
+    byte_level, pieces = (open(name, "rb").read() for name in model_files())
+    found = token_alignment.Aligner(byte_level.decode(), pieces).align([" one", " two"])
+    joined = token_alignment.Alignment.joined([found, found])
+    assert {x.itemsize for x in (joined.a, joined.b, joined.a_last, joined.b_last)} == {4}

@@ -132,7 +132,7 @@ class Aligner:
         _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         word_ends = byte_at[np.cumsum([len(word) for word in words], dtype=np.int64)]
         counts = [np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0) for ends in (a_ends, b_ends, a_ends[a_last])]
-        return Alignment(np.ones(len(words), bool), *counts, a, b, a_last, b_last)
+        return Alignment(np.ones(len(words), bool), *counts, *(x.astype(np.int32) for x in (a, b, a_last, b_last)))
 
 
 @dataclass
@@ -141,6 +141,7 @@ class Alignment:
 
     ``whole`` says which words both tokenizers give back; the others have no
     tokens. ``a_last`` and ``b_last`` number the tokens that end together.
+    Tokens are kept in 32 bits, as a task remembers those of very many words.
     """
 
     whole: np.ndarray
@@ -155,7 +156,8 @@ class Alignment:
     @staticmethod
     def joined(parts: list[Alignment]) -> Alignment:
         """The alignments of several lists of words as one."""
-        a_before, b_before = (_starts(np.array([len(ids) for ids in kind])) for kind in zip(*((x.a, x.b) for x in parts)))
+        a_before, b_before = (_starts(np.array([len(ids) for ids in kind])).astype(np.int32)
+                              for kind in zip(*((x.a, x.b) for x in parts)))
         return Alignment(
             *(np.concatenate([getattr(x, name) for x in parts]) for name in ("whole", "n_a", "n_b", "n_links", "a", "b")),
             np.concatenate([x.a_last + k for x, k in zip(parts, a_before)]),
