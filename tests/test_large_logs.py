@@ -12,7 +12,7 @@ from tickframe.functions.formatting import shortest_double_text
 from tickframe.operators import cleaning, features, isolation, models, ordering
 from tickframe.operators.model_features import to_ml_vector
 from tickframe.schema import RAW_SCHEMA
-from tickframe.session import in_small_tasks
+from tickframe.session import in_small_tasks, written_table
 from tickframe.sources import ticks
 from tickframe.streaming import ticks as streams
 
@@ -170,3 +170,13 @@ def test_trees_are_listed_only_for_drawn_rows(spark):
     plan = isolation.tree_candidates(rows, ["x"], 3, 2, 1234, "seq")._jdf.queryExecution().optimizedPlan().toString()
     assert "(least(" in plan
     assert isolation.tree_candidates(rows, ["x"], 1, 256, 1234, "seq").count() >= 256
+
+
+def test_the_newest_ticks_are_parsed_once(spark, sf0001):
+    frame = cleaning.recent_model_frame(ticks.read_raw_ticks(spark, ticks.table_path(sf0001, "quote_ticks")), 5)
+    assert "regexp_extract" not in plan(frame)
+
+
+def test_written_tables_are_compressed_well(spark):
+    files = written_table(spark.range(10), "compressed").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
