@@ -66,6 +66,24 @@ def test_typed_table_and_quarantine(spark, odd, arrivals):
                      A.TICK_VALIDATION_SQL)
 
 
+def test_typing_caches_only_what_it_writes(spark, tmp_path, capsys):
+    """Made-up ticks, each of which comes twice: two are valid, one has no price, and one has no fields at all."""
+    fields = ["timestamp", "bid_price", "ask_price", "bid_volume", "ask_volume", "order_flow", "market_event"]
+    good = ["2024-03-04 10:00:00", "1.5", "1.6", "10", "20"]
+    rows = [(1, "A", "a.csv", *good, "BUY", "DROP"), (2, "A", "a.csv", *good, None, None),
+            (3, "B", "b.csv", good[0], "", *good[2:], "SELL", "SPIKE"), (4, "B", "b.csv", *[None] * 7)]
+    inbox, typed, rejects = (str(tmp_path / name) for name in ("inbox", "typed", "rejects"))
+    columns = "seq bigint, symbol string, source_file string, " + ", ".join(f"{name} string" for name in fields)
+    spark.createDataFrame(rows + rows, columns).write.parquet(inbox)
+    query = T.type_ticks(T.read_tick_stream(spark, inbox), typed, rejects, str(tmp_path / "checkpoint"))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema" in plan and "source_file" not in plan
+    assert sorted(r.seq for r in T.read_batches(spark, typed, TYPED_COLUMNS).collect()) == [1, 2]
+    found = T.read_batches(spark, rejects, ["seq", "symbol", "reason"]).collect()
+    assert sorted(map(tuple, found)) == [(3, "B", "bad_bid_price"), (4, "B", "bad_timestamp")]
+
+
 @pytest.mark.parametrize("name,columns,sql", [
     ("event_metrics", ["symbol", "market_event", "weighted_avg_bid_price", "avg_bid_price", "avg_ask_price",
                        "event_count"], S.STREAM_EVENT_METRICS_SQL),
