@@ -10,8 +10,10 @@ import pandas as pd
 import pytest
 
 from tests.conftest import assert_same_rows
+from tickframe.operators import cleaning
 from tickframe.plans import analytics as A
 from tickframe.plans import jobs, payloads
+from tickframe.schema import RAW_SCHEMA
 from tickframe.sources import exports
 from tickframe.sources.ticks import read_tick_csv
 from tickframe.sources.payloads import classify_responses, payload_rejects, payload_rows
@@ -154,6 +156,28 @@ def test_analytics_job_and_dashboard(spark, folder):
     assert_same_rows(dash, data_dir, jobs.DASHBOARD_SERIES_SQL)
 
 
+def test_analytics_job_parses_the_log_once(spark, tmp_path, monkeypatch):
+    """Made-up ticks, each of which comes twice: two are valid, one has no price, and one has no fields at all."""
+    good = ["2024-03-04 10:00:00", "1.5", "1.6", "10", "20"]
+    rows = [(1, "A", "a.csv", *good, "BUY", "DROP"), (2, "A", "a.csv", *good, None, None),
+            (3, "B", "b.csv", good[0], "", *good[2:], "SELL", "SPIKE"), (4, "B", "b.csv", *[None] * 7)]
+    raw = spark.createDataFrame(rows + rows, RAW_SCHEMA)
+    parses, parse = [], cleaning.parse_strict
+    monkeypatch.setattr(cleaning, "parse_strict", lambda log: parses.append(log) or parse(log))
+    for log, expected, rejects in (
+        (raw, {"weighted_avg": 2, "anomalies": 0, "event_metrics": 2, "rolling_avg": 2, "correlation": 1,
+               "order_flow_distribution": 2}, [(3, "B", "bad_bid_price"), (4, "B", "bad_timestamp")]),
+        (raw.limit(0), dict.fromkeys(jobs.ANALYTICS_RESULTS, 0), []),
+    ):
+        parses.clear()
+        assert {r.result: r.rows for r in jobs.run_analytics_job(log, str(tmp_path)).collect()} == expected
+        assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "quarantine")).collect())) == rejects
+        assert len(parses) == 1
+        enriched = spark.read.parquet(str(tmp_path / "enriched_ticks"))
+        assert sorted(map(tuple, enriched.drop("momentum", "volatility").collect())) == sorted(
+            map(tuple, cleaning.typed_ticks(log).collect()))
+
+
 def test_dashboard_fails_when_a_result_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.load_results(spark, str(tmp_path))

analytics_job: parse the tick log once for rejects and results

Symptom: the analytics job read 107 million rows and spent 122 CPU seconds on a log of 5.6 million ticks.
Evidence: three stages each dropped the log's copies and parsed every field again: one for the quarantine, one for the symbols' mean bids and one for the enriched ticks.
Fix: parse the log once into a written table, which typed_ticks and tick_validation can take instead of the log. The dashboard job gains the same way. A reject whose copies differ only in their source file is now quarantined once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2141 -> 1585 s, shuffle 4.63 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 7.35 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 11269 -> 8261 s, shuffle 44.45 -> 41.43 GB, spill 25.58 -> 22.48 GB, read 58.56 -> 44.34 GB, longest task 40 -> 45 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 2192 -> 1668 s, shuffle 6.24 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 7.35 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -84,29 +84,39 @@ def parsed_once(parsed: DataFrame, columns: list[str]) -> DataFrame:
     return parsed.select(F.inline(F.array(F.struct(*columns))))
 
 
-def typed_ticks(raw: DataFrame) -> DataFrame:
+def parsed_log(raw: DataFrame) -> DataFrame:
+    """Every seq of the log once, with its parsed fields and ``reason``, written for jobs that read them several times.
+
+    ``typed_ticks``, ``tick_rejects`` and ``tick_validation`` take it as ``parsed`` and then don't read the log itself.
+    """
+    parsed = parse_strict(distinct_ticks(raw.drop("source_file")))
+    return written_table(parsed.drop("timestamp", *NUMERIC_FIELDS), "parsed-ticks")
+
+
+def typed_ticks(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The valid ticks, one row per seq, strictly typed.
 
     The copies are dropped first, so each seq is parsed once and the
     parsing runs on the evenly hashed shuffle partitions rather than on the
     scan's splits, whose sizes follow the files.
     """
-    parsed = parse_strict(distinct_ticks(raw.drop("source_file")))
-    keep = [c for c in parsed.columns if c not in NUMERIC_FIELDS + ["timestamp"]]
-    valid = parsed_once(parsed, keep).where(F.col("reason").isNull())
-    return typed_projection(valid).select(*TYPED_COLUMNS)
+    if parsed is None:
+        parsed = parse_strict(distinct_ticks(raw.drop("source_file")))
+        parsed = parsed_once(parsed, [c for c in parsed.columns if c not in NUMERIC_FIELDS + ["timestamp"]])
+    return typed_projection(parsed.where(F.col("reason").isNull())).select(*TYPED_COLUMNS)
 
 
-def tick_rejects(raw: DataFrame) -> DataFrame:
-    """The raw rows that fail strict typing, one per seq, with their reason."""
-    parsed = parse_strict(distinct_ticks(raw))
-    keep = [c for c in parsed.columns if not c.endswith("_typed")]
-    return parsed_once(parsed, keep).where(F.col("reason").isNotNull())
+def tick_rejects(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """The raw rows that fail strict typing, one per seq, with their reason; with ``parsed``, its rows that do."""
+    if parsed is None:
+        parsed = parse_strict(distinct_ticks(raw))
+        parsed = parsed_once(parsed, [c for c in parsed.columns if not c.endswith("_typed")])
+    return parsed.where(F.col("reason").isNotNull())
 
 
-def tick_validation(raw: DataFrame) -> DataFrame:
+def tick_validation(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Every seq that fails strict typing, with the first reason it fails."""
-    return tick_rejects(raw).select("seq", "symbol", "reason")
+    return tick_rejects(raw, parsed).select("seq", "symbol", "reason")
 
 
 def cast_lenient(raw: DataFrame) -> DataFrame:
