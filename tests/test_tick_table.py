@@ -50,6 +50,23 @@ def test_merge_append_and_merge_again(spark, tmp_path):
     assert tick_table.current_ticks(spark, path).count() == 210
 
 
+def test_replaced_files_are_not_opened(spark, tmp_path):
+    path = str(tmp_path)
+    for k in range(2):
+        tick_table.append_ticks(batch(spark, k * 50, 50), path, f"batch-{k}")
+    whole = rows(tick_table.current_ticks(spark, path))
+    tick_table.merge_files(spark, path)
+    for file in tmp_path.glob("data/entry=batch-*/*/*.parquet"):
+        file.write_bytes(b"not Parquet")  # made up: opening a replaced file would fail
+    assert rows(tick_table.current_ticks(spark, path)) == whole
+    assert all(n == 1 for _, n in files(spark, path).values())
+    year_0 = F.lit("0000-03-04 10:00:00").cast("timestamp_ntz")
+    tick_table.append_ticks(batch(spark, 100, 50), path, "batch-2")
+    tick_table.append_ticks(batch(spark, 150, 50).withColumn("timestamp", year_0), path, "batch-3")
+    tick_table.merge_files(spark, path)
+    assert tick_table.current_ticks(spark, path).count() == 200
+
+
 def test_a_merge_that_stops_before_its_end_changes_nothing(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
     for k in range(2):

@@ -39,11 +39,14 @@ def _commit(lines: DataFrame, path: str) -> None:
 
 
 def _data(spark: SparkSession, path: str, parts: DataFrame) -> DataFrame:
-    """The rows of some entries and dates, with their ``file``. Both are folders, so other files aren't opened."""
-    if not path_exists(spark, f"{path}/data"):
+    """The rows of some entries and dates, with their ``file``. Only the folders of these are listed and opened."""
+    # Dates as text, since Python has none before the year 1.
+    found = parts.where("tick_date IS NOT NULL").select("entry", F.col("tick_date").cast("string")).distinct().collect()
+    if not found:
         return spark.createDataFrame([], DATA_SCHEMA).withColumn("file", F.lit(""))
-    rows = spark.read.schema(DATA_SCHEMA).parquet(f"{path}/data").select("*", F.col("_metadata.file_name").alias("file"))
-    return rows.join(parts.select(*PARTITION), PARTITION, "left_semi")
+    folders = [f"{path}/data/entry={part.entry}/tick_date={part.tick_date}" for part in found]
+    rows = spark.read.schema(DATA_SCHEMA).option("basePath", f"{path}/data").parquet(*folders)
+    return rows.select("*", F.col("_metadata.file_name").alias("file"))
 
 
 def current_parts(spark: SparkSession, path: str) -> DataFrame:
